@@ -194,6 +194,14 @@ def _typed_value_expr(dtype: T.DataType, text: Column) -> Column:
     return text
 
 
+def _readable_as(dtype: T.DataType):
+    return lambda x: _typed_value_expr(dtype, x).isNotNull()
+
+
+def _equals_typed(col: Column, dtype: T.DataType):
+    return lambda x: col == _typed_value_expr(dtype, x)
+
+
 def value_readable(schema: T.StructType, flt: Column) -> Column:
     """False when a data-carried filter on a known field has a value its column cannot take."""
     out = None
@@ -201,7 +209,7 @@ def value_readable(schema: T.StructType, flt: Column) -> Column:
         dtype = schema[name].dataType
         if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.StringType, T.BooleanType)):
             continue
-        items_ok = F.forall(F.split(flt["value"], ",", -1), lambda x, d=dtype: _typed_value_expr(d, x).isNotNull())
+        items_ok = F.forall(F.split(flt["value"], ",", -1), _readable_as(dtype))
         ok = (
             F.when(flt["op"] == "in", items_ok)
             .when(flt["op"].isin(*TEXT_OPS), F.lit(True))
@@ -244,8 +252,7 @@ def row_condition(schema: T.StructType, flt: Column, row_col=F.col) -> Column:
             .when(op == "contains", F.ilike(col.cast("string"), F.concat(F.lit("%"), text_body, F.lit("%"))))
             .when(op == "startswith", F.ilike(col.cast("string"), F.concat(text_body, F.lit("%"))))
             .when(op == "endswith", F.ilike(col.cast("string"), F.concat(F.lit("%"), text_body)))
-            .when(op == "in", F.exists(F.split(flt["value"], ",", -1),
-                                       lambda x, d=dtype, c=col: c == _typed_value_expr(d, x)))
+            .when(op == "in", F.exists(F.split(flt["value"], ",", -1), _equals_typed(col, dtype)))
             .otherwise(F.lit(True))
         )
         out = F.when(flt["field"] == name, pred) if out is None else out.when(flt["field"] == name, pred)
