@@ -220,3 +220,160 @@ def cone_counts_per_catalogue(spark: SparkSession, tables_dir: str, ra: float =
     )
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports above return, over views
+# named like the tables.
+# ---------------------------------------------------------------------------
+
+def cone_sql(ra: float, dec: float, radius: float, ra_col: str = "ra_deg", dec_col: str = "dec_deg") -> str:
+    """SQL predicate: position within ``radius`` degrees (great circle) of (ra, dec); NaN never matches."""
+    valid = f"isfinite({ra_col}) AND isfinite({dec_col})"
+    if radius >= 180:
+        return f"({valid})"
+    hav = (f"pow(sin(radians({dec_col} - ({dec})) / 2), 2) + cos(radians({dec_col})) * cos(radians({dec})) "
+           f"* pow(sin(radians({ra_col} - ({ra})) / 2), 2)")
+    return f"({valid} AND {hav} <= pow(sin(radians({radius}) / 2), 2))"
+
+
+def sep_sql(ra: float, dec: float) -> str:
+    hav = (f"pow(sin(radians(dec_deg - ({dec})) / 2), 2) + cos(radians(dec_deg)) * cos(radians({dec})) "
+           f"* pow(sin(radians(ra_deg - ({ra})) / 2), 2)")
+    return f"degrees(2 * asin(sqrt(least(1.0, greatest(0.0, {hav})))))"
+
+
+VALID_VERSION_SQL = r"regexp_full_match(version, '[0-9]+\.[0-9]+\.[0-9]+')"
+VERSION_ORDER_DESC_SQL = (
+    "CAST(split_part(version, '.', 1) AS DECIMAL(38,0)) DESC, CAST(split_part(version, '.', 2) AS DECIMAL(38,0)) DESC, "
+    "CAST(split_part(version, '.', 3) AS DECIMAL(38,0)) DESC, id"
+)
+
+
+def latest_catalogue_sql(name: str) -> str:
+    """SQL for the published catalogue row with the highest valid version of ``name``."""
+    return (f"SELECT * FROM catalogue_versions WHERE NOT staging AND catalogue_name = '{name}' "
+            f"AND {VALID_VERSION_SQL} ORDER BY {VERSION_ORDER_DESC_SQL} LIMIT 1")
+
+
+CONE_SEARCH_SQL = f"""
+SELECT id, gsm_id, component_id, ra_deg, dec_deg, {sep_sql(*DEEP_FIELD)} AS sep_deg
+FROM sky_components WHERE {cone_sql(DEEP_FIELD[0], DEEP_FIELD[1], 1.5)}
+"""
+
+CONE_SEARCH_EDGES_SQL = " UNION ALL ".join(
+    f"SELECT CAST({n} AS INTEGER) AS cone_no, id, ra_deg, dec_deg FROM sky_components WHERE {cone_sql(ra, dec, r)}"
+    for n, ra, dec, r in EDGE_CONES
+)
+
+LOCAL_SKY_MODEL_SQL = f"""
+WITH cat AS ({latest_catalogue_sql('deep_field_south')}),
+rows AS (
+  SELECT s.*, c.catalogue_name, c.version FROM sky_components s JOIN cat c ON s.gsm_id = c.id
+  WHERE {cone_sql(DEEP_FIELD[0], DEEP_FIELD[1], 3.0, 's.ra_deg', 's.dec_deg')} AND s.i_pol_jy >= 0.5)
+SELECT CAST(row_number() OVER (ORDER BY i_pol_jy DESC NULLS FIRST, id) AS INTEGER) AS rank, id, component_id,
+       ra_deg, dec_deg, i_pol_jy, pa_deg, spec_idx, catalogue_name, version
+FROM rows
+"""
+
+LOCAL_SKY_MODEL_ALL_VERSIONS_SQL = f"""
+SELECT s.id, s.component_id, s.ra_deg, s.dec_deg, s.i_pol_jy, c.catalogue_name, c.version, c.author
+FROM sky_components s JOIN catalogue_versions c ON s.gsm_id = c.id
+WHERE NOT c.staging AND c.catalogue_name = 'lowband_allsky' AND {cone_sql(45.0, 3.0, 5.0, 's.ra_deg', 's.dec_deg')}
+"""
+
+LOCAL_SKY_MODEL_BY_VERSION_SQL = f"""
+SELECT s.id, s.component_id, s.ra_deg, s.dec_deg, s.pa_deg, s.a_arcsec, c.version
+FROM sky_components s JOIN catalogue_versions c ON s.gsm_id = c.id
+WHERE NOT c.staging AND c.catalogue_name = 'field:east' AND c.version = '0.1.0' AND c.author ILIKE '%group%'
+  AND s.pa_deg < 50 AND s.a_arcsec > 20 AND {cone_sql(0.0, 10.5, 4.0, 's.ra_deg', 's.dec_deg')}
+"""
+
+TOP_K_BRIGHTEST_SQL = f"""
+WITH cat AS ({latest_catalogue_sql('Ångström_nord')})
+SELECT CAST(row_number() OVER (ORDER BY s.i_pol_jy DESC NULLS FIRST, s.id) AS INTEGER) AS rank,
+       s.id, s.component_id, s.i_pol_jy, s.dec_deg
+FROM sky_components s JOIN cat c ON s.gsm_id = c.id
+WHERE {cone_sql(0.0, 90.0, 10.0, 's.ra_deg', 's.dec_deg')}
+ORDER BY s.i_pol_jy DESC NULLS FIRST, s.id LIMIT 50
+"""
+
+PAGINATE_SQL = f"""
+WITH r AS (
+  SELECT s.id, s.component_id FROM sky_components s JOIN catalogue_versions c ON s.gsm_id = c.id
+  WHERE c.id = 13 AND NOT c.staging AND {cone_sql(DEEP_FIELD[0], DEEP_FIELD[1], 2.0, 's.ra_deg', 's.dec_deg')}),
+n AS (SELECT count(*) AS total_count FROM r),
+p AS (SELECT row_number() OVER (ORDER BY id) AS pos, id, component_id FROM r)
+SELECT CAST(pos AS BIGINT) AS pos, id, component_id, CAST(total_count AS BIGINT) AS total_count,
+       CAST(greatest(1, ceil(total_count / 50.0)) AS BIGINT) AS total_pages
+FROM p, n WHERE pos BETWEEN 101 AND 150
+"""
+
+SORT_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY i_pol_jy DESC NULLS FIRST, pa_deg ASC NULLS LAST, id) AS BIGINT) AS pos,
+       id, i_pol_jy, pa_deg
+FROM sky_components WHERE gsm_id = 22
+"""
+
+SELECT_FIELDS_SQL = "SELECT ra_deg, component_id, i_pol_jy FROM sky_components WHERE gsm_id = 22"
+
+FILTER_COMPARE_SQL = "SELECT id, component_id, pa_deg FROM sky_components WHERE gsm_id = 14 AND pa_deg < 50"
+
+FILTER_COMBINED_SQL = """
+SELECT id, component_id, source_id, i_pol_jy FROM sky_components
+WHERE gsm_id = 14 AND i_pol_jy >= 0.2 AND i_pol_jy < 0.5 AND log_spec_idx = false AND source_id ILIKE 'j09%'
+"""
+
+FILTER_TEXT_SQL = "SELECT id, catalogue_name, author FROM catalogue_versions WHERE author ILIKE '%team%'"
+
+FILTER_IN_SQL = """
+SELECT id, catalogue_name, version FROM catalogue_versions
+WHERE catalogue_name IN ('rcal_patch', 'UPLOAD', ' field:east')
+"""
+
+CATALOGUE_VERSION_RANGE_SQL = """
+SELECT id, catalogue_name, version FROM catalogue_versions WHERE version >= '0.2' AND version <= '3.0'
+"""
+
+SEARCH_CATALOGUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY uploaded_at DESC NULLS FIRST, id) AS INTEGER) AS pos,
+       id, catalogue_name, version, uploaded_at
+FROM catalogue_versions WHERE version > '0.8'
+ORDER BY uploaded_at DESC NULLS FIRST, id LIMIT 100
+"""
+
+CATALOGUE_BY_ID_SQL = "SELECT * FROM catalogue_versions WHERE id = 14"
+
+LIST_COMPONENTS_SQL = """
+SELECT s.id, s.component_id, s.ra_deg, s.dec_deg, s.i_pol_jy, c.catalogue_name, c.version, c.author
+FROM sky_components s JOIN catalogue_versions c ON s.gsm_id = c.id
+"""
+
+LATEST_VERSION_SQL = f"""
+SELECT catalogue_name, id AS catalogue_id, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY catalogue_name ORDER BY {VERSION_ORDER_DESC_SQL}) AS r
+  FROM catalogue_versions WHERE NOT staging AND {VALID_VERSION_SQL}) WHERE r = 1
+"""
+
+NEXT_VERSION_SQL = f"""
+WITH best AS (
+  SELECT catalogue_name, version,
+         CAST(split_part(version, '.', 1) AS DECIMAL(38,0)) AS ma, CAST(split_part(version, '.', 2) AS DECIMAL(38,0)) AS mi,
+         CAST(split_part(version, '.', 3) AS DECIMAL(38,0)) AS pa,
+         row_number() OVER (PARTITION BY catalogue_name ORDER BY {VERSION_ORDER_DESC_SQL}) AS r
+  FROM catalogue_versions WHERE {VALID_VERSION_SQL}),
+names AS (SELECT DISTINCT catalogue_name FROM catalogue_versions)
+SELECT n.catalogue_name, b.version AS latest_version,
+       CASE WHEN b.version IS NULL THEN '0.1.0'
+            ELSE CAST(b.ma AS VARCHAR) || '.' || CAST(b.mi + 1 AS VARCHAR) || '.' || CAST(b.pa AS VARCHAR) END AS next_version
+FROM names n LEFT JOIN best b ON n.catalogue_name = b.catalogue_name AND b.r = 1
+"""
+
+CONE_COUNTS_PER_CATALOGUE_SQL = f"""
+SELECT c.id AS catalogue_id, c.catalogue_name, c.version, count(s.id) AS n_in_cone,
+       max(CASE WHEN isfinite(s.i_pol_jy) OR s.i_pol_jy = 'Infinity' THEN s.i_pol_jy END) AS max_flux
+FROM catalogue_versions c LEFT JOIN sky_components s
+  ON s.gsm_id = c.id AND {cone_sql(DEEP_FIELD[0], DEEP_FIELD[1], 6.0, 's.ra_deg', 's.dec_deg')}
+WHERE NOT c.staging
+GROUP BY c.id, c.catalogue_name, c.version
+"""

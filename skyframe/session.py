@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it, so the cluster must
-    name a folder every executor can reach. Raises if none is configured.
+    Jobs that cut lineage or keep state write below it, so a cluster must
+    name a folder every executor can reach; without one they raise. Only a
+    single-machine (``local``) session gets a fresh temporary folder when the
+    setting is absent.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="skyframe-checkpoints-")
         if path:
             spark.sparkContext.setCheckpointDir(path)
     if not path:
