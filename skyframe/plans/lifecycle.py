@@ -135,7 +135,7 @@ def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=Non
     """New task events (one per upload_id in ``uploads``)."""
     ids = uploads.select("upload_id").distinct()
     return ids.select(
-        (F.lit(now.timestamp() * 1e6).cast("long") * 1000 + F.abs(F.hash("upload_id")) % 1000).alias("event_id"),
+        F.xxhash64("upload_id", F.lit(status), F.lit(now).cast("timestamp_ntz")).alias("event_id"),
         "upload_id",
         F.lit(status).alias("status"),
         (message if message is not None else F.lit(None).cast("string")).alias("message"),
