@@ -349,3 +349,84 @@ def apply_import(store: CatalogueStore, uploads: Tables, now: dt.datetime | None
     return report.checkpoint()
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports above return.
+# ---------------------------------------------------------------------------
+
+CATALOGUE_ROW_COUNTS_SQL = """
+SELECT c.id AS catalogue_id, c.catalogue_name, c.version, c.staging,
+       (SELECT count(*) FROM sky_components s WHERE s.gsm_id = c.id) AS published_rows,
+       (SELECT count(*) FROM staged_components s WHERE s.gsm_id = c.id) AS staged_rows
+FROM catalogue_versions c
+"""
+
+ORPHANED_STAGING_SQL = """
+SELECT upload_id, count(*) AS n_rows FROM staged_components
+WHERE upload_id NOT IN (SELECT upload_id FROM catalogue_versions)
+GROUP BY upload_id
+"""
+
+AUDIT_PARTIAL_COMMITS_SQL = """
+WITH u AS (SELECT DISTINCT upload_id FROM staged_components),
+c AS (SELECT u.upload_id, c.id AS catalogue_id, c.staging FROM u JOIN catalogue_versions c ON u.upload_id = c.upload_id),
+n AS (SELECT c.*, (SELECT count(*) FROM sky_components s WHERE s.gsm_id = c.catalogue_id) AS published_rows FROM c)
+SELECT upload_id, catalogue_id, published_rows,
+       CASE WHEN published_rows = 0 THEN 'clean' WHEN staging THEN 'incomplete_commit' ELSE 'leftover_data' END AS state
+FROM n
+"""
+
+EXPIRE_STAGING_SQL = """
+SELECT c.id AS catalogue_id, c.upload_id, c.uploaded_at,
+       (SELECT count(*) FROM staged_components s WHERE s.upload_id = c.upload_id) AS staged_rows
+FROM catalogue_versions c
+WHERE c.staging AND c.uploaded_at < TIMESTAMP '2026-12-20 00:00:00' - INTERVAL 168 HOUR
+"""
+
+DELETE_CATALOGUE_SQL = """
+SELECT c.id AS catalogue_id, c.catalogue_name, c.version,
+       (SELECT count(*) FROM sky_components s WHERE s.gsm_id = c.id) AS published_rows,
+       (SELECT count(*) FROM staged_components s WHERE s.gsm_id = c.id OR s.upload_id = c.upload_id) AS staged_rows,
+       false AS deleted
+FROM catalogue_versions c WHERE c.id = 20
+"""
+
+FIND_PUBLISHED_COLLISIONS_SQL = """
+SELECT s.id AS staged_id, s.upload_id, s.gsm_id, s.component_id, p.id AS published_id
+FROM staged_components s JOIN sky_components p ON s.gsm_id = p.gsm_id AND s.component_id = p.component_id
+"""
+
+REVIEW_UPLOAD_SQL = """
+WITH pending AS (SELECT upload_id, catalogue_name FROM catalogue_versions WHERE staging AND version IS NULL),
+rows AS (SELECT s.*, row_number() OVER (PARTITION BY s.upload_id ORDER BY s.id DESC) AS r,
+                count(*) OVER (PARTITION BY s.upload_id) AS n
+         FROM staged_components s WHERE s.upload_id IN (SELECT upload_id FROM pending)),
+shown AS (SELECT * FROM rows WHERE r <= 10)
+SELECT p.upload_id, p.catalogue_name, coalesce(s.n, 0) AS n_rows,
+       CASE WHEN s.n > 0 THEN CAST(s.n - least(s.n, 10) + 1 AS VARCHAR) || '-' || CAST(s.n AS VARCHAR) END AS row_range,
+       CAST(least(s.n, 10) - s.r + 1 AS INTEGER) AS pos, s.id, s.component_id, s.ra_deg, s.dec_deg, s.i_pol_jy
+FROM pending p LEFT JOIN shown s ON p.upload_id = s.upload_id
+"""
+
+COMMIT_UPLOAD_SQL = r"""
+WITH counts AS (SELECT upload_id, count(*) AS n_rows FROM staged_components GROUP BY upload_id),
+cand AS (
+  SELECT c.id AS catalogue_id, c.upload_id, c.catalogue_name, n.n_rows,
+         row_number() OVER (PARTITION BY c.catalogue_name ORDER BY c.id) AS step
+  FROM catalogue_versions c JOIN counts n ON c.upload_id = n.upload_id
+  WHERE c.staging AND c.version IS NULL),
+top AS (
+  SELECT catalogue_name, ma, mi, pa FROM (
+    SELECT catalogue_name,
+           CAST(split_part(version, '.', 1) AS DECIMAL(38,0)) AS ma, CAST(split_part(version, '.', 2) AS DECIMAL(38,0)) AS mi,
+           CAST(split_part(version, '.', 3) AS DECIMAL(38,0)) AS pa,
+           row_number() OVER (PARTITION BY catalogue_name ORDER BY CAST(split_part(version, '.', 1) AS DECIMAL(38,0)) DESC,
+             CAST(split_part(version, '.', 2) AS DECIMAL(38,0)) DESC, CAST(split_part(version, '.', 3) AS DECIMAL(38,0)) DESC) AS r
+    FROM catalogue_versions WHERE regexp_full_match(version, '[0-9]+\.[0-9]+\.[0-9]+')) WHERE r = 1)
+SELECT c.catalogue_id, c.upload_id, c.catalogue_name,
+       CASE WHEN t.ma IS NULL THEN '0.' || CAST(c.step AS VARCHAR) || '.0'
+            ELSE CAST(t.ma AS VARCHAR) || '.' || CAST(t.mi + c.step AS VARCHAR) || '.' || CAST(t.pa AS VARCHAR) END AS version,
+       c.n_rows
+FROM cand c LEFT JOIN top t ON c.catalogue_name = t.catalogue_name
+"""
