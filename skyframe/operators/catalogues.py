@@ -42,8 +42,10 @@ def latest_of(catalogues: DataFrame) -> DataFrame:
     'latest' is taken over what remains. Ties keep the lowest id.
     """
     valid = catalogues.filter(is_valid_version(F.col("version")))
-    w = Window.orderBy(version_key(F.col("version")).desc(), F.col("id").asc())
-    return valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    order = F.struct(version_key(F.col("version")).alias("k"), (-F.col("id")).alias("t"))
+    best = valid.agg(F.max(order).alias("_best"))
+    keyed = valid.withColumn("_key", order)
+    return keyed.join(best, keyed["_key"] == best["_best"], "left_semi").drop("_key")
 
 
 def next_versions(catalogues: DataFrame) -> DataFrame:

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.sphere import cone, separation_deg, within, zone_of, zones_touched
-from skyframe.session import bounded_broadcast
+from skyframe.session import BROADCAST_ROW_LIMIT
 
 # Height of a declination zone for the cone join, degrees.
 ZONE_HEIGHT_DEG = 1.0
+# Ways each (catalogue, zone) key is split when both sides must be shuffled.
+JOIN_SALTS = 16
 
 
 def cone_filter(df: DataFrame, ra0: float, dec0: float, radius: float) -> DataFrame:
@@ -50,6 +52,7 @@ def cone_join(
     components: DataFrame,
     zone_height_deg: float = ZONE_HEIGHT_DEG,
     extra: Column | None = None,
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Pair every request with every component of its catalogue inside its cone.
 
@@ -59,19 +62,31 @@ def cone_join(
     output beside the component columns. ``extra`` is a further condition over
     both sides (per-request filters).
 
-    The exploded request side is broadcast when it is provably small, which
-    leaves the component scan unshuffled; otherwise both sides shuffle on
-    (catalogue, zone), and adaptive execution splits hot zones.
+    The exploded request side is broadcast when its row count is within
+    ``BROADCAST_ROW_LIMIT``, which leaves the component scan unshuffled.
+    Otherwise both sides shuffle on (catalogue, zone, salt): each component
+    takes one of ``salts`` salts by its id and each request row is copied to
+    every salt, so a zone holding a large share of the components is spread
+    over ``salts`` tasks instead of one.
     """
     req = requests.select([F.col(c).alias(f"req_{c}") for c in requests.columns])
     req = req.withColumn("_zone", F.explode(zones_touched(F.col("req_dec_deg"), F.col("req_fov_deg"), zone_height_deg)))
     comp = components.withColumn("_zone", zone_of(F.col("dec_deg"), zone_height_deg))
-    req = bounded_broadcast(req)
+    small = req.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    if small:
+        req = F.broadcast(req)
+        key = (comp["gsm_id"] == req["req_catalogue_id"]) & (comp["_zone"] == req["_zone"])
+    else:
+        comp = comp.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
+        req = req.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        key = (
+            (comp["gsm_id"] == req["req_catalogue_id"]) & (comp["_zone"] == req["_zone"])
+            & (comp["_salt"] == req["_salt"])
+        )
     cond = (
-        (comp["gsm_id"] == req["req_catalogue_id"])
-        & (comp["_zone"] == req["_zone"])
+        key
         & within(comp["ra_deg"], comp["dec_deg"], req["req_ra_deg"], req["req_dec_deg"], req["req_fov_deg"])
     )
     if extra is not None:
         cond = cond & extra
-    return comp.join(req, cond).drop("_zone")
+    return comp.join(req, cond).drop("_zone", "_salt")
