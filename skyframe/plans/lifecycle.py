@@ -26,6 +26,7 @@ from skyframe.operators.ordering import number_rows
 from skyframe.operators.tasks import fold_events
 from skyframe.plans.ingest import UploadScan, upload_verdicts
 from skyframe.schema import CATALOGUES, COMPONENT_COLUMNS, STAGED_COMPONENTS
+from skyframe.session import materialise
 from skyframe.sinks.store import CatalogueStore
 from skyframe.sources.tables import Tables
 
@@ -149,9 +150,9 @@ def apply_commit(store: CatalogueStore, now: dt.datetime | None = None) -> DataF
     """Run the commit on a store; returns the report (materialised before the writes)."""
     now = now or dt.datetime.now()
     plan = plan_commit(store)
-    report = plan.report.checkpoint()
+    report = materialise(plan.report, "commit-report")
     store.append_components(plan.new_rows)
-    store.write_catalogues(plan.catalogues.checkpoint())
+    store.write_catalogues(materialise(plan.catalogues, "catalogues"))
     store.remove("upload", report.select(F.col("upload_id").alias("key")))
     store.append_events(status_events(report, "completed", now))
     return report
@@ -186,8 +187,8 @@ def reject_upload(spark: SparkSession, tables_dir: str, catalogue_name: str = "C
 
 def apply_reject(store: CatalogueStore, upload_id: str, now: dt.datetime | None = None) -> DataFrame:
     now = now or dt.datetime.now()
-    report = plan_reject(store, upload_id).checkpoint()
-    remaining = store.catalogues.filter(F.col("upload_id") != upload_id).checkpoint()
+    report = materialise(plan_reject(store, upload_id), "reject-report")
+    remaining = materialise(store.catalogues.filter(F.col("upload_id") != upload_id), "catalogues")
     store.remove("upload", report.select(F.col("upload_id").alias("key")))
     store.write_catalogues(remaining)
     store.append_events(status_events(report, "failed", now, F.lit("Rejected by user")))
@@ -200,22 +201,22 @@ def apply_reject(store: CatalogueStore, upload_id: str, now: dt.datetime | None
 
 def apply_delete(store: CatalogueStore, catalogue_id: int) -> DataFrame:
     """Delete one catalogue with its published and staged rows; task rows stay."""
-    report = M.delete_report(store.catalogues, store.components, store.staged, catalogue_id, deleted=True).checkpoint()
+    report = materialise(M.delete_report(store.catalogues, store.components, store.staged, catalogue_id, deleted=True), "delete-report")
     cat = store.catalogues.filter(F.col("id") == catalogue_id)
     uploads = store.staged.filter(F.col("gsm_id") == catalogue_id).select("upload_id").union(cat.select("upload_id"))
     store.remove("catalogue", cat.select(F.col("id").alias("key")))
     store.remove("upload", uploads.distinct().withColumnRenamed("upload_id", "key"))
-    store.write_catalogues(store.catalogues.filter(F.col("id") != catalogue_id).checkpoint())
+    store.write_catalogues(materialise(store.catalogues.filter(F.col("id") != catalogue_id), "catalogues"))
     return report
 
 
 def apply_expire(store: CatalogueStore, now: dt.datetime, hours: float = M.DEFAULT_RETENTION_HOURS) -> dict:
     """Remove expired staged catalogues and their rows, then orphaned staged rows; report partial commits."""
-    expired = M.expire_report(store.catalogues, store.staged, now, hours).checkpoint()
+    expired = materialise(M.expire_report(store.catalogues, store.staged, now, hours), "expired")
     store.remove("upload", expired.select(F.col("upload_id").alias("key")))
-    keep = store.catalogues.join(expired.select(F.col("catalogue_id").alias("id")), "id", "left_anti").checkpoint()
+    keep = materialise(store.catalogues.join(expired.select(F.col("catalogue_id").alias("id")), "id", "left_anti"), "catalogues")
     store.write_catalogues(keep)
-    orphans = M.orphaned_staging(store.staged, store.catalogues).checkpoint()
+    orphans = materialise(M.orphaned_staging(store.staged, store.catalogues), "orphans")
     store.remove("upload", orphans.select(F.col("upload_id").alias("key")))
     partial = M.audit_partial_commits(store.staged, store.catalogues, store.components)
     return {"expired": expired, "orphans": orphans, "partial_commits": partial}
@@ -247,7 +248,9 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
         files = files.join(exclude_uploads, "upload_id", "left_anti")
         meta = meta.join(exclude_uploads, "upload_id", "left_anti")
     scan = UploadScan.of(files)
-    verdicts = upload_verdicts(scan, meta)
+    # The verdicts feed the report, the staged rows and the catalogue rows;
+    # materialise them once (one row per upload).
+    verdicts = materialise(upload_verdicts(scan, meta), "verdicts")
     report = verdicts.select("upload_id", "status", "n_rows", "n_errors", "catalogue_name")
     ok = verdicts.filter(F.col("status") == "staged")
     rows = scan.typed.join(ok.select("upload_id"), "upload_id", "left_semi")
@@ -283,16 +286,12 @@ def apply_stage(store: CatalogueStore, uploads: Tables, now: dt.datetime | None
         catalogues = store.catalogues
         staged = store.staged
 
-    plan = plan_stage(_Src, now, exclude_uploads=_already_processed(store).checkpoint())
-    report = plan.report.checkpoint()
+    plan = plan_stage(_Src, now, exclude_uploads=materialise(_already_processed(store), "processed"))
+    report = materialise(plan.report, "stage-report")
     store.append_staged(plan.staged_rows)
-    store.write_catalogues(store.catalogues.unionByName(plan.catalogues).checkpoint())
-    reasons = plan.errors.groupBy("upload_id").agg(
-        F.concat_ws(", ", F.collect_list(F.concat_ws(":", "rule", F.coalesce("field", F.lit("")))))
-        .alias("_reason")
-    )
+    store.write_catalogues(materialise(store.catalogues.unionByName(plan.catalogues), "catalogues"))
     staged_ev = status_events(report.filter(F.col("status") == "staged"), "staged", now)
-    failed = report.filter(F.col("status") == "failed").join(reasons, "upload_id", "left")
+    failed = report.filter(F.col("status") == "failed")
     failed_ev = status_events(failed, "failed", now, F.lit("Validation failed"))
     store.append_events(staged_ev.unionByName(failed_ev))
     return report
@@ -343,10 +342,10 @@ def apply_import(store: CatalogueStore, uploads: Tables, now: dt.datetime | None
         components = store.components
 
     report, cat_rows, comp_rows = plan_import(_Src, now)
-    cat_rows = cat_rows.checkpoint()
+    cat_rows = materialise(cat_rows, "import-catalogues")
     store.append_components(comp_rows)
-    store.write_catalogues(store.catalogues.unionByName(cat_rows).checkpoint())
-    return report.checkpoint()
+    store.write_catalogues(materialise(store.catalogues.unionByName(cat_rows), "catalogues"))
+    return materialise(report, "import-report")
 
 
 

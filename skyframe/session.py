@@ -48,3 +48,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage of a result that several later steps read, computing it
+    exactly once (a reliable RDD checkpoint would compute it a second time to
+    write it). The table lives in the shared checkpoint folder, so losing an
+    executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
