@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyframe.functions.parsing import TRUE_WORDS, to_number, to_truth
+from skyframe.functions.parsing import TRUE_WORDS
 from skyframe.functions.text import like_literal
 
 log = logging.getLogger(__name__)
@@ -137,14 +137,6 @@ def apply_filters(
     return df
 
 
-def known_filters(schema: T.StructType, filters: list[FieldFilter], exclude: tuple[str, ...] = ()) -> list[FieldFilter]:
-    return [
-        f for f in filters
-        if f.field not in exclude and f.op in ALL_OPS and f.field in schema.fieldNames()
-        and not isinstance(schema[f.field].dataType, (T.ArrayType, T.MapType, T.StructType))
-    ]
-
-
 def select_fields(df: DataFrame, fields: str | list[str] | None) -> DataFrame:
     """Keep the named columns in the order asked; unknown names are dropped.
 
@@ -159,15 +151,6 @@ def select_fields(df: DataFrame, fields: str | list[str] | None) -> DataFrame:
 # Filters carried as data: one array of (field, op, value) per row.
 # ---------------------------------------------------------------------------
 
-FILTER_STRUCT = T.StructType(
-    [
-        T.StructField("field", T.StringType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
 def filters_from_map(params: Column) -> Column:
     """Array of (field, op, value) structs from a map of ``field__op`` keys."""
     def to_struct(entry: Column) -> Column:
@@ -179,131 +162,3 @@ def filters_from_map(params: Column) -> Column:
         return F.struct(field.alias("field"), op.alias("op"), entry["value"].alias("value"))
 
     return F.transform(F.map_entries(params), to_struct)
-
-
-def _typed_value_expr(dtype: T.DataType, text: Column) -> Column:
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return to_number(text)
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return F.when(text.rlike(r"^\s*[+-]?[0-9](?:_?[0-9])*\s*$"),
-                      F.regexp_replace(F.trim(text), "_", "").try_cast("long"))
-    if isinstance(dtype, T.BooleanType):
-        return to_truth(text)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return text.try_cast(dtype)
-    return text
-
-
-def is_known(schema: T.StructType, flt: Column, exclude: tuple[str, ...] = ()) -> Column:
-    names = [
-        n for n in schema.fieldNames()
-        if n not in exclude and not isinstance(schema[n].dataType, (T.ArrayType, T.MapType, T.StructType))
-    ]
-    return flt["field"].isin(*names) & flt["op"].isin(*ALL_OPS)
-
-
-def prepare(flt: Column) -> Column:
-    """A data-carried filter with its value typed once, for use against many rows.
-
-    Adds ``num``, ``lng`` and ``truth`` (the value read as each column type),
-    the LIKE ``pattern`` of text operators, and typed item lists for ``in``.
-    """
-    items = F.split(flt["value"], ",", -1)
-    body = F.regexp_replace(flt["value"], r"\\", r"\\\\")
-    pattern = (
-        F.when(flt["op"] == "contains", F.concat(F.lit("%"), body, F.lit("%")))
-        .when(flt["op"] == "startswith", F.concat(body, F.lit("%")))
-        .when(flt["op"] == "endswith", F.concat(F.lit("%"), body))
-    )
-    return F.struct(
-        flt["field"].alias("field"), flt["op"].alias("op"), flt["value"].alias("value"),
-        _typed_value_expr(T.DoubleType(), flt["value"]).alias("num"),
-        _typed_value_expr(T.LongType(), flt["value"]).alias("lng"),
-        _typed_value_expr(T.BooleanType(), flt["value"]).alias("truth"),
-        _typed_value_expr(T.TimestampNTZType(), flt["value"]).alias("ts"),
-        pattern.alias("pattern"),
-        items.alias("items"),
-        F.transform(items, lambda x: _typed_value_expr(T.DoubleType(), x)).alias("nums"),
-        F.transform(items, lambda x: _typed_value_expr(T.LongType(), x)).alias("lngs"),
-        F.transform(items, lambda x: _typed_value_expr(T.BooleanType(), x)).alias("truths"),
-    )
-
-
-def _type_group(dtype: T.DataType) -> str | None:
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return "num"
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return "lng"
-    if isinstance(dtype, T.BooleanType):
-        return "truth"
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return "ts"
-    if isinstance(dtype, T.StringType):
-        return "text"
-    return None
-
-
-def _groups(schema: T.StructType) -> dict[str, list[str]]:
-    out: dict[str, list[str]] = {}
-    for f in schema.fields:
-        g = _type_group(f.dataType)
-        if g:
-            out.setdefault(g, []).append(f.name)
-    return out
-
-
-def _group_values(group: str, flt: Column) -> tuple[Column, Column]:
-    if group == "text":
-        return flt["value"], flt["items"]
-    if group == "ts":
-        return flt["ts"], F.transform(flt["items"], lambda x: x.try_cast("timestamp_ntz"))
-    return flt[group], flt[{"num": "nums", "lng": "lngs", "truth": "truths"}[group]]
-
-
-def value_readable(schema: T.StructType, flt: Column) -> Column:
-    """False when a prepared filter on a known field has a value its column's type cannot take."""
-    out = None
-    for group, names in _groups(schema).items():
-        if group in ("text", "truth"):
-            continue
-        value, items = _group_values(group, flt)
-        ok = (
-            F.when(flt["op"] == "in", F.forall(items, lambda x: x.isNotNull()))
-            .when(flt["op"].isin(*TEXT_OPS), F.lit(True))
-            .otherwise(value.isNotNull())
-        )
-        cond = flt["field"].isin(*names)
-        out = F.when(cond, ok) if out is None else out.when(cond, ok)
-    return F.lit(True) if out is None else out.otherwise(F.lit(True))
-
-
-def prepared_condition(schema: T.StructType, flt: Column, row_col=F.col) -> Column:
-    """Predicate of one :func:`prepare`-d filter against the current row's columns.
-
-    Fields are grouped by type: one small CASE picks the filtered column of
-    the group, and one comparison per operator tests it, so the expression
-    grows with fields plus operators, not their product. Unknown fields or
-    operators give true (skipped); a null column value gives null, which fails
-    the row.
-    """
-    out = None
-    for group, names in _groups(schema).items():
-        col = None
-        for n in names:
-            col = F.when(flt["field"] == n, row_col(n)) if col is None else col.when(flt["field"] == n, row_col(n))
-        value, items = _group_values(group, flt)
-        op = flt["op"]
-        pred = (
-            F.when(op == "eq", col == value)
-            .when(op == "ne", col != value)
-            .when(op == "gt", col > value)
-            .when(op == "gte", col >= value)
-            .when(op == "lt", col < value)
-            .when(op == "lte", col <= value)
-            .when(op.isin(*TEXT_OPS), F.ilike(col.cast("string"), flt["pattern"]))
-            .when(op == "in", F.when(col.isNotNull(), F.array_contains(items, col)))
-            .otherwise(F.lit(True))
-        )
-        cond = flt["field"].isin(*names)
-        out = F.when(cond, pred) if out is None else out.when(cond, pred)
-    return out.otherwise(F.lit(True))

@@ -39,17 +39,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so the planner falls back
-    to a shuffled join (with adaptive skew handling) instead of shipping an
-    unbounded side to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
