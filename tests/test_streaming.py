@@ -65,3 +65,39 @@ def test_serving_twice_serves_nothing_new(spark, scratch):
     assert again.count() == n
     manifest = spark.read.parquet(f"{scratch}/serve/manifest")
     assert manifest.select("flow_id", "pos").distinct().count() == manifest.count()
+
+
+def test_staging_stream_restarts_and_equals_batch(spark, scratch):
+    from skyframe.plans import lifecycle as L
+    from skyframe.streaming import staging as STG
+
+    src = data_dir("sf0.001")
+    files = _split(spark, src, "upload_files", f"{scratch}/split_f", 2)
+    meta = _split(spark, src, "upload_metadata", f"{scratch}/split_m", 2)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox, exist_ok=True)
+    for t in ("catalogue_versions", "staged_components", "sky_components", "upload_events"):
+        os.symlink(f"{src}/{t}.parquet", f"{inbox}/{t}.parquet")
+    _stage(files, inbox, "upload_files", 1)
+    _stage(meta, inbox, "upload_metadata", 2)
+    STG.stage_uploads_stream(spark, inbox, work_dir=f"{scratch}/work", files_per_batch=1)
+    _stage(files, inbox, "upload_files", 2)
+    final = STG.stage_uploads_stream(spark, inbox, work_dir=f"{scratch}/work", files_per_batch=1)
+    assert rows_of(final) == rows_of(L.stage_upload(spark, src))
+
+
+def test_serving_stream_restarts_without_serving_twice(spark, scratch):
+    src = data_dir("sf0.01")
+    parts = _split(spark, src, "lsm_flows", f"{scratch}/split", 3)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox, exist_ok=True)
+    for t in ("catalogue_versions", "sky_components", "processing_blocks"):
+        os.symlink(f"{src}/{t}.parquet", f"{inbox}/{t}.parquet")
+    _stage(parts, inbox, "lsm_flows", 1)
+    SS.serve_requests(spark, inbox, work_dir=f"{scratch}/work", files_per_batch=1)
+    _stage(parts, inbox, "lsm_flows", 3)
+    final = SS.serve_requests(spark, inbox, work_dir=f"{scratch}/work", files_per_batch=1)
+    served = spark.read.parquet(f"{scratch}/work/served")
+    assert served.select("flow_id").distinct().count() == served.count()
+    whole = SS.servable_snapshots(Tables(spark, src).flows)
+    assert {r.flow_id for r in final.collect()} == {r.flow_id for r in whole.collect()}
