@@ -351,7 +351,7 @@ def apply_import(store: CatalogueStore, uploads: Tables, now: dt.datetime | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports above return.
+# SQL (DuckDB) stating what the reports above return, over views named like the tables.
 # ---------------------------------------------------------------------------
 
 CATALOGUE_ROW_COUNTS_SQL = """

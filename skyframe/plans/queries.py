@@ -223,7 +223,7 @@ def cone_counts_per_catalogue(spark: SparkSession, tables_dir: str, ra: float =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports above return, over views
+# SQL (DuckDB) stating what the reports above return, over views
 # named like the tables.
 # ---------------------------------------------------------------------------
 

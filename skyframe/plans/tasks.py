@@ -26,7 +26,7 @@ def upload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports above return.
+# SQL (DuckDB) stating what the reports above return, over views named like the tables.
 # ---------------------------------------------------------------------------
 
 FOLD_UPLOAD_EVENTS_SQL = """

@@ -10,7 +10,7 @@ import math
 
 import duckdb
 
-from csv_reference import number
+from csv_rules import number
 
 FUNCTION = "SkyCatalogue.RequestLocalSkyModel"
 REQUIRED = ["catalogue_name", "ra_deg", "dec_deg", "fov_deg", "sub_path"]
