@@ -133,9 +133,8 @@ def commit_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=None) -> DataFrame:
-    """New task events (one per upload_id in ``uploads``)."""
-    ids = uploads.select("upload_id").distinct()
-    return ids.select(
+    """New task events, one per row of ``uploads`` (unique upload_id); ``message`` may use its columns."""
+    return uploads.select(
         F.xxhash64("upload_id", F.lit(status), F.lit(now).cast("timestamp_ntz")).alias("event_id"),
         "upload_id",
         F.lit(status).alias("status"),
@@ -233,6 +232,7 @@ class StagePlan:
     catalogues: DataFrame   # new catalogue rows (staging, no version)
     errors: DataFrame       # validation report rows
     verdicts: DataFrame
+    reasons: DataFrame      # upload_id, reason: why a failed upload failed
 
 
 def _new_ids(df: DataFrame, base, order: list, name: str = "id") -> DataFrame:
@@ -263,7 +263,25 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
         F.lit(True).alias("staging"), F.lit(now).cast("timestamp_ntz").alias("uploaded_at"),
         "description", "author", "reference", "notes", "freq_min_hz", "freq_max_hz",
     )
-    return StagePlan(report, staged_rows, new_cats, scan.report, verdicts)
+    faults = scan.audit.filter(F.col("fault").isNotNull()).groupBy("upload_id").agg(
+        F.concat_ws(", ", F.sort_array(F.collect_list(F.concat(
+            F.lit("file "), F.col("file_idx").cast("string"), F.lit(": "), F.col("fault"),
+            F.when(F.col("line").isNotNull(), F.concat(F.lit(" at line "), F.col("line").cast("string"))).otherwise(F.lit("")),
+        )))).alias("_faults"),
+        F.count(F.lit(1)).alias("_n_faults"),
+    )
+    failed = verdicts.filter(F.col("status") == "failed").join(faults, "upload_id", "left")
+    n_bad_rows = F.col("n_errors") - F.coalesce("_n_faults", F.lit(0)) - F.when(F.col("metadata_error").isNotNull(), 1).otherwise(0)
+    reasons = failed.select(
+        "upload_id",
+        F.concat_ws(
+            ", ",
+            F.col("_faults"),
+            F.when(F.col("metadata_error").isNotNull(), F.concat(F.lit("metadata: "), F.col("metadata_error"))),
+            F.when(n_bad_rows > 0, F.concat(n_bad_rows.cast("string"), F.lit(" invalid records"))),
+        ).alias("reason"),
+    )
+    return StagePlan(report, staged_rows, new_cats, scan.report, verdicts, reasons)
 
 
 def stage_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,9 +308,10 @@ def apply_stage(store: CatalogueStore, uploads: Tables, now: dt.datetime | None
     report = materialise(plan.report, "stage-report")
     store.append_staged(plan.staged_rows)
     store.write_catalogues(materialise(store.catalogues.unionByName(plan.catalogues), "catalogues"))
+    store.append_report(plan.errors)
     staged_ev = status_events(report.filter(F.col("status") == "staged"), "staged", now)
-    failed = report.filter(F.col("status") == "failed")
-    failed_ev = status_events(failed, "failed", now, F.lit("Validation failed"))
+    failed = materialise(plan.reasons, "stage-reasons")
+    failed_ev = status_events(failed, "failed", now, F.col("reason"))
     store.append_events(staged_ev.unionByName(failed_ev))
     return report
 

@@ -92,3 +92,16 @@ def test_stage_is_whole_and_once(spark, scratch):
     assert not set(failed_ids) & set(counts)
     assert L.apply_stage(store, tables, NOW).count() == 0
     assert store.staged.count() == sum(counts.values())
+
+
+def test_stage_records_reasons_and_report(spark, scratch):
+    tables = Tables(spark, data_dir("sf0.01"))
+    store = CatalogueStore.create(spark, f"{scratch}/store", tables, with_components=False, with_events=False)
+    report = {r.upload_id: r for r in L.apply_stage(store, tables, NOW).collect()}
+    failed = {u for u, r in report.items() if r.status == "failed"}
+    events = {r.upload_id: r.message for r in store.upload_events.filter(F.col("status") == "failed").collect()}
+    assert set(events) == failed
+    assert all(m for m in events.values())
+    errors = spark.read.parquet(f"{scratch}/store/validation_report")
+    per_upload = {r.upload_id: r["count"] for r in errors.groupBy("upload_id").count().collect()}
+    assert set(per_upload) <= failed
