@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
