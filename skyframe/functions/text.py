@@ -17,3 +17,12 @@ def safe_file_part(text: Column) -> Column:
 def like_literal(value: str) -> str:
     """A LIKE pattern body where '%' and '_' stay wildcards and a backslash matches itself."""
     return value.replace("\\", "\\\\")
+
+
+def wall_clock(when) -> Column:
+    """A TIMESTAMP_NTZ literal holding the wall-clock time of a naive ``datetime``.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.functions.text import wall_clock
 from skyframe.operators import maintenance as M
 from skyframe.operators.catalogues import assign_versions
 from skyframe.operators.ordering import number_rows
@@ -135,13 +136,13 @@ def commit_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=None) -> DataFrame:
     """New task events, one per row of ``uploads`` (unique upload_id); ``message`` may use its columns."""
     return uploads.select(
-        F.xxhash64("upload_id", F.lit(status), F.lit(now).cast("timestamp_ntz")).alias("event_id"),
+        F.xxhash64("upload_id", F.lit(status), wall_clock(now)).alias("event_id"),
         "upload_id",
         F.lit(status).alias("status"),
         (message if message is not None else F.lit(None).cast("string")).alias("message"),
         F.lit(None).cast("string").alias("file_name"),
-        F.lit(now).cast("timestamp_ntz").alias("event_time"),
-        F.lit(now).cast("timestamp_ntz").alias("received_at"),
+        wall_clock(now).alias("event_time"),
+        wall_clock(now).alias("received_at"),
     )
 
 
@@ -260,7 +261,7 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
     cat_base = tables.catalogues.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_cats = _new_ids(ok, cat_base, [F.col("upload_id").asc()]).select(
         "id", F.lit(None).cast("string").alias("version"), "catalogue_name", "upload_id",
-        F.lit(True).alias("staging"), F.lit(now).cast("timestamp_ntz").alias("uploaded_at"),
+        F.lit(True).alias("staging"), wall_clock(now).alias("uploaded_at"),
         "description", "author", "reference", "notes", "freq_min_hz", "freq_max_hz",
     )
     faults = scan.audit.filter(F.col("fault").isNotNull()).groupBy("upload_id").agg(
@@ -334,7 +335,7 @@ def plan_import(tables, now: dt.datetime | None = None) -> tuple[DataFrame, Data
     cat_rows = new_cats.select(
         "id", "version", "catalogue_name",
         F.concat(F.lit("init-"), F.expr("uuid()")).alias("upload_id"),
-        F.lit(False).alias("staging"), F.lit(now).cast("timestamp_ntz").alias("uploaded_at"),
+        F.lit(False).alias("staging"), wall_clock(now).alias("uploaded_at"),
         "description", "author", "reference", "notes", "freq_min_hz", "freq_max_hz",
     )
     rows = stage.staged_rows.join(
