@@ -143,7 +143,7 @@ def run(folder: str) -> dict:
         comp_f = [x for x in filters if x[0] in COMP_TYPES and x[1] in OPS]
         bad = any(not _readable(CAT_TYPES[fl], op, v) for fl, op, v in cat_f) or \
             any(not _readable(COMP_TYPES[fl], op, v) for fl, op, v in comp_f)
-        version = p.get("version") or "latest"
+        version = p["version"] if p.get("version") is not None else "latest"
         cand = [c for c in cats if not c["staging"] and c["catalogue_name"] == p["catalogue_name"]
                 and (version == "latest" or c["version"] == version)
                 and all(holds(CAT_TYPES[fl], c[fl], op, v) for fl, op, v in cat_f)]
