@@ -29,7 +29,7 @@ from skyframe.plans.ingest import UploadScan, upload_verdicts
 from skyframe.schema import CATALOGUES, COMPONENT_COLUMNS, STAGED_COMPONENTS
 from skyframe.session import materialise
 from skyframe.sinks.store import CatalogueStore
-from skyframe.sources.tables import Tables
+from skyframe.sources.tables import Tables, tables_of
 
 # End of the data span; the default "now" of the expiry report.
 DEFAULT_NOW = dt.datetime(2026, 12, 20)
@@ -41,44 +41,44 @@ DEFAULT_NOW = dt.datetime(2026, 12, 20)
 
 def catalogue_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published and staged component rows of every catalogue version."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.catalogue_row_counts(t.catalogues, t.components, t.staged)
 
 
 def orphaned_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged uploads that belong to no catalogue (cleanup removes them)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.orphaned_staging(t.staged, t.catalogues)
 
 
 def audit_partial_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged uploads with a catalogue: clean, incomplete commit or leftover data."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.audit_partial_commits(t.staged, t.catalogues, t.components)
 
 
 def expire_staging(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW,
                    hours: float = M.DEFAULT_RETENTION_HOURS) -> DataFrame:
     """Staged catalogues older than the retention age, with their staged rows (dry run)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.expire_report(t.catalogues, t.staged, now, hours)
 
 
 def delete_catalogue(spark: SparkSession, tables_dir: str, catalogue_id: int = 20) -> DataFrame:
     """Rows a delete of one catalogue version would remove (dry run)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.delete_report(t.catalogues, t.components, t.staged, catalogue_id)
 
 
 def find_published_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows whose ID is already published under the same catalogue."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.published_collisions(t.staged, t.components)
 
 
 def review_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each staged upload's size and its last ten staged rows."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return M.review_uploads(t.staged, t.catalogues)
 
 
@@ -130,7 +130,7 @@ def plan_commit(tables) -> CommitPlan:
 
 def commit_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions each staged catalogue would be published under, with its row count."""
-    return plan_commit(Tables(spark, tables_dir)).report
+    return plan_commit(tables_of(spark, tables_dir)).report
 
 
 def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=None) -> DataFrame:
@@ -176,7 +176,7 @@ def plan_reject(tables, upload_id: str) -> DataFrame:
 
 def reject_upload(spark: SparkSession, tables_dir: str, catalogue_name: str = "CALIB-bright") -> DataFrame:
     """Reject the staged upload of the named catalogue: its staged rows and catalogue go."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     row = t.catalogues.filter(
         (F.col("catalogue_name") == catalogue_name) & F.col("staging") & F.col("version").isNull()
     ).orderBy("id").select("upload_id").first()
@@ -287,7 +287,7 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
 
 def stage_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: staged or failed as a whole, with record and error counts."""
-    return plan_stage(Tables(spark, tables_dir)).report
+    return plan_stage(tables_of(spark, tables_dir)).report
 
 
 def _already_processed(store: CatalogueStore) -> DataFrame:
@@ -348,7 +348,7 @@ def plan_import(tables, now: dt.datetime | None = None) -> tuple[DataFrame, Data
 
 def import_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions and row counts of the uploads an administrator's import would publish."""
-    return plan_import(Tables(spark, tables_dir))[0]
+    return plan_import(tables_of(spark, tables_dir))[0]
 
 
 def apply_import(store: CatalogueStore, uploads: Tables, now: dt.datetime | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from skyframe.operators.cone import cone_filter, cone_search, cones_search
 from skyframe.operators.filters import FieldFilter, apply_filters, parse_filters, select_fields
 from skyframe.operators.ordering import number_rows, paginate, sort_columns, top_k
 from skyframe.operators.sky_model import SkyModelQuery, local_sky_model
-from skyframe.sources.tables import Tables
+from skyframe.sources.tables import Tables, tables_of
 
 # Centre of the deep southern field that most reports look at.
 DEEP_FIELD = (150.3125, -31.1875)
@@ -24,7 +24,7 @@ DEEP_FIELD = (150.3125, -31.1875)
 def cone_search_report(spark: SparkSession, tables_dir: str, ra: float = DEEP_FIELD[0],
                        dec: float = DEEP_FIELD[1], radius: float = 1.5) -> DataFrame:
     """Every stored component within ``radius`` degrees of (ra, dec), any catalogue, with its distance."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = cone_search(t.components.select("id", "gsm_id", "component_id", "ra_deg", "dec_deg"), ra, dec, radius)
     return rows.select("id", "gsm_id", "component_id", "ra_deg", "dec_deg", "sep_deg")
 
@@ -35,7 +35,7 @@ EDGE_CONES = [(1, 0.0, 10.5, 3.0), (2, 359.9, 12.0, 1.0), (3, 0.0, 90.0, 2.0), (
 
 def cone_search_edges(spark: SparkSession, tables_dir: str, cones=None) -> DataFrame:
     """Cone searches over the RA 0/360 seam, at the poles and over the whole sky."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = cones_search(t.components.select("id", "ra_deg", "dec_deg"), cones or EDGE_CONES)
     return rows.select(F.col("cone_no").cast("int"), "id", "ra_deg", "dec_deg")
 
@@ -52,7 +52,7 @@ def local_sky_model_report(spark: SparkSession, tables_dir: str, ra: float = DEE
 
     ``rank`` numbers the rows by flux (descending, NaN first) then id.
     """
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     params = {"catalogue_name": catalogue_name, "version": version}
     params.update(filters if filters is not None else {"i_pol_jy__gte": "0.5"})
     rows = _sky_model(t, ra, dec, radius, params)
@@ -67,7 +67,7 @@ def local_sky_model_report(spark: SparkSession, tables_dir: str, ra: float = DEE
 def local_sky_model_all_versions(spark: SparkSession, tables_dir: str, ra: float = 45.0, dec: float = 3.0,
                                  radius: float = 5.0, catalogue_name: str = "lowband_allsky") -> DataFrame:
     """Cone query over every published version of a catalogue name, rows tagged with their version."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = _sky_model(t, ra, dec, radius, {"catalogue_name": catalogue_name})
     return rows.select("id", "component_id", "ra_deg", "dec_deg", "i_pol_jy", "catalogue_name", "version", "author")
 
@@ -76,7 +76,7 @@ def local_sky_model_by_version(spark: SparkSession, tables_dir: str, ra: float =
                                radius: float = 4.0, catalogue_name: str = "field:east", version: str = "0.1.0",
                                filters: dict[str, str] | None = None) -> DataFrame:
     """Cone query of one catalogue at an explicit version with metadata and component filters."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     params = {"catalogue_name": catalogue_name, "version": version}
     params.update(filters if filters is not None else
                   {"author__contains": "group", "pa_deg__lt": "50", "a_arcsec__gt": "20"})
@@ -88,7 +88,7 @@ def top_k_brightest(spark: SparkSession, tables_dir: str, ra: float = 0.0, dec:
                     radius: float = 10.0, catalogue_name: str = "Ångström_nord", version: str = "latest",
                     sort: str = "-i_pol_jy", limit: int = 50) -> DataFrame:
     """The ``limit`` brightest components of a catalogue's latest version in a cone (here the north pole)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = _sky_model(t, ra, dec, radius, {"catalogue_name": catalogue_name, "version": version})
     best = top_k(rows, sort_columns(rows, sort), limit, name="rank")
     return best.select(F.col("rank").cast("int"), "id", "component_id", "i_pol_jy", "dec_deg")
@@ -98,7 +98,7 @@ def paginate_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 13
                     dec: float = DEEP_FIELD[1], radius: float = 2.0, page: int = 3,
                     page_size: int = 50) -> DataFrame:
     """One page (by id) of a published catalogue's components in a cone, with totals."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     pub = cat_ops.published(t.catalogues).filter(F.col("id") == catalogue_id).select(F.col("id").alias("_cid"))
     rows = cone_filter(t.components.filter(F.col("gsm_id") == catalogue_id), ra, dec, radius)
     rows = rows.join(pub, rows["gsm_id"] == pub["_cid"], "left_semi")
@@ -109,7 +109,7 @@ def paginate_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 13
 def sort_rows_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 22,
                      sort: str = "-i_pol_jy,pa_deg,unknown_key") -> DataFrame:
     """A catalogue's components sorted by several keys with explicit null order; ``pos`` from 1."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = t.components.filter(F.col("gsm_id") == catalogue_id).select("id", "i_pol_jy", "pa_deg")
     return number_rows(rows, sort_columns(rows, sort), name="pos").select("pos", "id", "i_pol_jy", "pa_deg")
 
@@ -117,14 +117,14 @@ def sort_rows_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 2
 def select_fields_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 22,
                          fields: str = "ra_deg,component_id,no_such_column,i_pol_jy") -> DataFrame:
     """A catalogue's components projected onto the named columns, in the order named."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return select_fields(t.components.filter(F.col("gsm_id") == catalogue_id), fields)
 
 
 def filter_compare_report(spark: SparkSession, tables_dir: str,
                           filters: dict[str, str] | None = None) -> DataFrame:
     """Components passing comparisons on their columns (default: catalogue 14, pa_deg < 50)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = apply_filters(t.components, parse_filters(filters or {"gsm_id": "14", "pa_deg__lt": "50"}))
     return rows.select("id", "component_id", "pa_deg")
 
@@ -139,7 +139,7 @@ COMBINED_FILTERS = {
 def filter_combined_report(spark: SparkSession, tables_dir: str,
                            filters: dict[str, str] | None = None) -> DataFrame:
     """Components passing several ANDed filters with typed values; unknown filters skipped."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = apply_filters(t.components, parse_filters(filters or COMBINED_FILTERS))
     return rows.select("id", "component_id", "source_id", "i_pol_jy")
 
@@ -147,7 +147,7 @@ def filter_combined_report(spark: SparkSession, tables_dir: str,
 def filter_text_report(spark: SparkSession, tables_dir: str, field: str = "author", op: str = "contains",
                        value: str = "team") -> DataFrame:
     """Catalogue versions whose text field contains / starts / ends with a value, ignoring case."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = apply_filters(t.catalogues, [FieldFilter(field, op, value)])
     return rows.select("id", "catalogue_name", "author")
 
@@ -155,7 +155,7 @@ def filter_text_report(spark: SparkSession, tables_dir: str, field: str = "autho
 def filter_in_report(spark: SparkSession, tables_dir: str,
                      names: str = "rcal_patch,UPLOAD, field:east") -> DataFrame:
     """Catalogue versions whose name is in a comma-separated list (items not trimmed)."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = apply_filters(t.catalogues, [FieldFilter("catalogue_name", "in", names)])
     return rows.select("id", "catalogue_name", "version")
 
@@ -163,7 +163,7 @@ def filter_in_report(spark: SparkSession, tables_dir: str,
 def catalogue_version_range(spark: SparkSession, tables_dir: str, low: str = "0.2",
                             high: str = "3.0") -> DataFrame:
     """Catalogue versions between two text bounds, compared as text; staged rows included."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = apply_filters(t.catalogues, [FieldFilter("version", "gte", low), FieldFilter("version", "lte", high)])
     return rows.select("id", "catalogue_name", "version")
 
@@ -172,19 +172,19 @@ def search_catalogues_report(spark: SparkSession, tables_dir: str,
                              filters: dict[str, str] | None = None, sort: str = "-uploaded_at",
                              limit: int = 100) -> DataFrame:
     """Metadata search with sort, limit and ``pos``; staged versions included."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = cat_ops.search_catalogues(t.catalogues, parse_filters(filters or {"version__gt": "0.8"}), sort, limit)
     return rows.select(F.col("pos").cast("int"), "id", "catalogue_name", "version", "uploaded_at")
 
 
 def catalogue_by_id_report(spark: SparkSession, tables_dir: str, catalogue_id: int = 14) -> DataFrame:
     """One catalogue version's row by id; an unknown id raises."""
-    return cat_ops.catalogue_by_id(Tables(spark, tables_dir).catalogues, catalogue_id)
+    return cat_ops.catalogue_by_id(tables_of(spark, tables_dir).catalogues, catalogue_id)
 
 
 def list_components_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every component with its catalogue's name, version and author."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     rows = cat_ops.list_components(
         t.components.select("id", "gsm_id", "component_id", "ra_deg", "dec_deg", "i_pol_jy"), t.catalogues
     )
@@ -193,18 +193,18 @@ def list_components_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numerically highest published version of each catalogue name."""
-    return cat_ops.latest_per_name(Tables(spark, tables_dir).catalogues)
+    return cat_ops.latest_per_name(tables_of(spark, tables_dir).catalogues)
 
 
 def next_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version each catalogue name would get at its next commit."""
-    return cat_ops.next_versions(Tables(spark, tables_dir).catalogues)
+    return cat_ops.next_versions(tables_of(spark, tables_dir).catalogues)
 
 
 def cone_counts_per_catalogue(spark: SparkSession, tables_dir: str, ra: float = DEEP_FIELD[0],
                               dec: float = DEEP_FIELD[1], radius: float = 6.0) -> DataFrame:
     """Per published catalogue version: components in the cone and their largest non-NaN flux."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     inside = cone_filter(t.components.select("gsm_id", "ra_deg", "dec_deg", "i_pol_jy"), ra, dec, radius)
     counts = inside.groupBy("gsm_id").agg(
         F.count(F.lit(1)).alias("n_in_cone"),

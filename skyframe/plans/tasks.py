@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe.operators import tasks as TK
-from skyframe.sources.tables import Tables
+from skyframe.sources.tables import tables_of
 
 
 def fold_upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current task per upload: status, reason, files received and last update."""
-    return TK.fold_events(Tables(spark, tables_dir).upload_events)
+    return TK.fold_events(tables_of(spark, tables_dir).upload_events)
 
 
 def list_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every upload known from tasks or catalogues, with status and catalogue."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return TK.list_uploads(TK.fold_events(t.upload_events), t.catalogues)
 
 
 def upload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State, error list, file count and catalogue metadata of every upload."""
-    t = Tables(spark, tables_dir)
+    t = tables_of(spark, tables_dir)
     return TK.upload_status(TK.fold_events(t.upload_events), t.catalogues)
 
 

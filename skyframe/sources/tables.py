@@ -63,3 +63,8 @@ class Tables:
     @property
     def processing_blocks(self) -> DataFrame:
         return self["processing_blocks"]
+
+
+def tables_of(spark: SparkSession, source) -> "Tables":
+    """The tables behind ``source``: a folder path, or an object that already serves them (a store)."""
+    return Tables(spark, source) if isinstance(source, str) else source

@@ -105,3 +105,17 @@ def test_stage_records_reasons_and_report(spark, scratch):
     errors = spark.read.parquet(f"{scratch}/store/validation_report")
     per_upload = {r.upload_id: r["count"] for r in errors.groupBy("upload_id").count().collect()}
     assert set(per_upload) <= failed
+
+
+def test_queries_run_on_a_store_and_see_commits(spark, scratch):
+    from skyframe.plans import queries as Q
+
+    store = _store(spark, scratch)
+    before = {r.catalogue_name: r.version for r in Q.latest_version_report(spark, store).collect()}
+    report = {r.catalogue_name: r.version for r in L.apply_commit(store, NOW).collect()}
+    after = {r.catalogue_name: r.version for r in Q.latest_version_report(spark, store).collect()}
+    for name, version in report.items():
+        assert after[name] == version and before.get(name) != version
+    cid = L.plan_commit(store).report.count()
+    assert cid == 0
+    assert Q.cone_search_report(spark, store).count() >= 0
