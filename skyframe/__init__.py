@@ -12,4 +12,3 @@ Structured Streaming jobs over Parquet tables:
 * ``streaming`` the continuous versions of the ingest and serving jobs.
 """
 
-__all__ = ["schema"]
