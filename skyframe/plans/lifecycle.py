@@ -108,11 +108,13 @@ def plan_commit(tables) -> CommitPlan:
     cand = assign_versions(cand, cats, "catalogue_id")
     report = cand.select("catalogue_id", "upload_id", "catalogue_name", "version", F.col("n_rows").cast("long"))
 
-    moving = staged.join(cand.select("upload_id", "catalogue_id"), "upload_id").withColumn("gsm_id", F.col("catalogue_id"))
+    moving = staged.join(cand.select("upload_id", "catalogue_id"), "upload_id")
+    moving = moving.withColumn("gsm_id", F.col("catalogue_id"))
     already = comps.select("gsm_id", "component_id")
     moving = moving.join(already, ["gsm_id", "component_id"], "left_anti")
     base = comps.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_rows(moving.drop("id"), [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()], "_n")
+    order = [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()]
+    numbered = number_rows(moving.drop("id"), order, "_n")
     new_rows = numbered.withColumn("id", base + F.col("_n")).select("id", "gsm_id", *COMPONENT_COLUMNS)
 
     upd = report.select(F.col("catalogue_id").alias("_cid"), F.col("version").alias("_v"))
@@ -201,7 +203,8 @@ def apply_reject(store: CatalogueStore, upload_id: str, now: dt.datetime | None
 
 def apply_delete(store: CatalogueStore, catalogue_id: int) -> DataFrame:
     """Delete one catalogue with its published and staged rows; task rows stay."""
-    report = materialise(M.delete_report(store.catalogues, store.components, store.staged, catalogue_id, deleted=True), "delete-report")
+    report = M.delete_report(store.catalogues, store.components, store.staged, catalogue_id, deleted=True)
+    report = materialise(report, "delete-report")
     cat = store.catalogues.filter(F.col("id") == catalogue_id)
     uploads = store.staged.filter(F.col("gsm_id") == catalogue_id).select("upload_id").union(cat.select("upload_id"))
     store.remove("catalogue", cat.select(F.col("id").alias("key")))
@@ -214,7 +217,8 @@ def apply_expire(store: CatalogueStore, now: dt.datetime, hours: float = M.DEFAU
     """Remove expired staged catalogues and their rows, then orphaned staged rows; report partial commits."""
     expired = materialise(M.expire_report(store.catalogues, store.staged, now, hours), "expired")
     store.remove("upload", expired.select(F.col("upload_id").alias("key")))
-    keep = materialise(store.catalogues.join(expired.select(F.col("catalogue_id").alias("id")), "id", "left_anti"), "catalogues")
+    keep = store.catalogues.join(expired.select(F.col("catalogue_id").alias("id")), "id", "left_anti")
+    keep = materialise(keep, "catalogues")
     store.write_catalogues(keep)
     orphans = materialise(M.orphaned_staging(store.staged, store.catalogues), "orphans")
     store.remove("upload", orphans.select(F.col("upload_id").alias("key")))
@@ -267,12 +271,14 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
     faults = scan.audit.filter(F.col("fault").isNotNull()).groupBy("upload_id").agg(
         F.concat_ws(", ", F.sort_array(F.collect_list(F.concat(
             F.lit("file "), F.col("file_idx").cast("string"), F.lit(": "), F.col("fault"),
-            F.when(F.col("line").isNotNull(), F.concat(F.lit(" at line "), F.col("line").cast("string"))).otherwise(F.lit("")),
+            F.when(F.col("line").isNotNull(), F.concat(F.lit(" at line "), F.col("line").cast("string")))
+            .otherwise(F.lit("")),
         )))).alias("_faults"),
         F.count(F.lit(1)).alias("_n_faults"),
     )
     failed = verdicts.filter(F.col("status") == "failed").join(faults, "upload_id", "left")
-    n_bad_rows = F.col("n_errors") - F.coalesce("_n_faults", F.lit(0)) - F.when(F.col("metadata_error").isNotNull(), 1).otherwise(0)
+    meta_errors = F.when(F.col("metadata_error").isNotNull(), 1).otherwise(0)
+    n_bad_rows = F.col("n_errors") - F.coalesce("_n_faults", F.lit(0)) - meta_errors
     reasons = failed.select(
         "upload_id",
         F.concat_ws(
@@ -292,7 +298,8 @@ def stage_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _already_processed(store: CatalogueStore) -> DataFrame:
     """Uploads that already have a staged or failed outcome in the task log."""
-    return fold_events(store.upload_events).filter(F.col("status").isin("staged", "failed", "completed")).select("upload_id")
+    tasks = fold_events(store.upload_events)
+    return tasks.filter(F.col("status").isin("staged", "failed", "completed")).select("upload_id")
 
 
 def apply_stage(store: CatalogueStore, uploads: Tables, now: dt.datetime | None = None) -> DataFrame:
@@ -342,7 +349,8 @@ def plan_import(tables, now: dt.datetime | None = None) -> tuple[DataFrame, Data
         new_cats.select(F.col("source_upload_id").alias("upload_id"), F.col("id").alias("_gid")), "upload_id"
     ).withColumn("gsm_id", F.col("_gid"))
     comp_base = tables.components.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    comp_rows = _new_ids(rows.drop("id"), comp_base, [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()])
+    order = [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()]
+    comp_rows = _new_ids(rows.drop("id"), comp_base, order)
     return report, cat_rows, comp_rows.select("id", "gsm_id", *COMPONENT_COLUMNS)
 
 

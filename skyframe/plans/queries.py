@@ -30,7 +30,9 @@ def cone_search_report(spark: SparkSession, tables_dir: str, ra: float = DEEP_FI
 
 
 # Cones across the RA seam, around both poles and over the whole sky: (cone_no, ra, dec, radius).
-EDGE_CONES = [(1, 0.0, 10.5, 3.0), (2, 359.9, 12.0, 1.0), (3, 0.0, 90.0, 2.0), (4, 180.0, -89.9, 0.5), (5, 45.0, 0.0, 180.0)]
+EDGE_CONES = [
+    (1, 0.0, 10.5, 3.0), (2, 359.9, 12.0, 1.0), (3, 0.0, 90.0, 2.0), (4, 180.0, -89.9, 0.5), (5, 45.0, 0.0, 180.0),
+]
 
 
 def cone_search_edges(spark: SparkSession, tables_dir: str, cones=None) -> DataFrame:

@@ -77,7 +77,8 @@ def _task_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     ev["message"] = ev["message"].where(ev["message"].notna(), None)
     state.update((
         ev["event_id"].astype("int64").tolist(), ev["status"].tolist(), ev["message"].tolist(),
-        ev["has_file"].astype(bool).tolist(), [t.to_pydatetime() if hasattr(t, "to_pydatetime") else t for t in ev["event_time"]],
+        ev["has_file"].astype(bool).tolist(),
+        [t.to_pydatetime() if hasattr(t, "to_pydatetime") else t for t in ev["event_time"]],
     ))
     yield pd.DataFrame([_fold_task(upload_id, ev)])
 
@@ -130,7 +131,8 @@ def flow_state_updates(flows: DataFrame) -> DataFrame:
     )
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table out of a folder (files named ``<name>*.parquet``)."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
