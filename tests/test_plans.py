@@ -31,3 +31,17 @@ def test_flagship_scan_is_pruned(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "In(gsm_id" in plan or "EqualTo(gsm_id" in plan
     assert "GreaterThanOrEqual(dec_deg" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from conftest import rows_of
+    from skyframe.plans import lifecycle, tasks
+
+    d = data_dir("sf0.01")
+    before = (rows_of(lifecycle.expire_staging(spark, d)), rows_of(tasks.fold_upload_events(spark, d)))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = (rows_of(lifecycle.expire_staging(spark, d)), rows_of(tasks.fold_upload_events(spark, d)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
