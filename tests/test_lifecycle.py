@@ -119,3 +119,16 @@ def test_queries_run_on_a_store_and_see_commits(spark, scratch):
     cid = L.plan_commit(store).report.count()
     assert cid == 0
     assert Q.cone_search_report(spark, store).count() >= 0
+
+
+def test_unknown_ids_are_errors(spark):
+    import pytest
+
+    from skyframe.plans import queries as Q
+
+    d = data_dir("sf0.001")
+    with pytest.raises(KeyError):
+        Q.catalogue_by_id_report(spark, d, catalogue_id=999_999)
+    with pytest.raises(KeyError):
+        L.delete_catalogue(spark, d, catalogue_id=999_999)
+    assert Q.catalogue_by_id_report(spark, d, catalogue_id=14).count() == 1
