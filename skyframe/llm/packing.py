@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from skyframe.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 0
 # Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 # Pieces that are ranked together.
 RANKED_TOGETHER = 500_000
 
@@ -41,6 +42,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.mark = max(self.tokenizer.get_added_tokens_decoder())
+        self.marker = self.tokenizer.id_to_token(self.mark)
         self.clear()
 
     def clear(self) -> None:
@@ -49,20 +52,30 @@ class WordEncoder:
         self.ids = np.array([END_ID], np.uint32)
         self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, ids)
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each text closed by the end id, and the number of ids of each text."""
         split = [[*text.split(), b""] for text in texts]
         words = list(chain.from_iterable(split))
         if len(self.index) > CACHED_WORDS:
             self.clear()
-        if new := list(set(words) - self.index.keys()):
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+        if new := set(words) - self.index.keys():
+            marked = [w for w in new if self.marker.encode() in w]
+            if plain := list(new.difference(marked)):
+                # One call for all new words, told apart by a special token between them.
+                ids = self._ids(self.marker.join([w.decode("utf-8", "replace") for w in plain]))
+                self._remember(plain, ids[ids != self.mark], np.diff(np.flatnonzero(np.append(ids, self.mark) == self.mark), prepend=-1) - 1)
+            for word in marked:
+                ids = self._ids(word.decode("utf-8", "replace"))
+                self._remember([word], ids, np.array([len(ids)]))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
@@ -71,6 +84,12 @@ class WordEncoder:
         return out, np.diff(ends[last_words], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that they share its words."""
+    return WordEncoder(tokenizer_json)
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity`` tokens.
 
@@ -86,7 +105,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) ->
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         for batch in slices(batches, "text"):
             ids, sizes = encoder.encode(as_bytes(batch.column("text")).to_pylist())
             pieces = -(-sizes // capacity)
