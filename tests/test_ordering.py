@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyframe.operators.filters import FieldFilter, apply_filters, select_fields
@@ -35,6 +36,17 @@ def test_number_rows_across_partitions(spark):
     assert pos == list(range(1, len(ROWS) + 1))
 
 
+def test_number_rows_loses_none_at_size(spark):
+    n = 3_000_000
+    rows = spark.range(n, numPartitions=7).select("id", F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    numbered = number_rows(rows, [F.col("key").asc(), F.col("id").asc()])
+    before = F.lag("key").over(Window.partitionBy(F.floor(F.col("pos") / 1000)).orderBy("pos"))
+    found = numbered.withColumn("sorted", F.coalesce(before <= F.col("key"), F.lit(True))).agg(
+        F.count("payload"), F.count_distinct("id"), F.count_distinct("pos"), F.min("pos"), F.max("pos"), F.every("sorted")
+    )
+    assert tuple(found.first()) == (n, n, n, 1, n, True)
+
+
 def test_top_k_and_pages(spark):
     df = _df(spark)
     order = sort_columns(df, "-flux,pa")
