@@ -75,6 +75,11 @@ def window_places(size: int, before: int) -> Column:
     return F.transform("hits", lambda hit: F.struct(F.lit(size).alias("size"), (F.floor(hit["at"] / size) - before).cast("int").alias("start")))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as the output of a generator, which the optimiser does not copy into each use of it."""
+    return F.explode(F.array(value))
+
+
 def scan_licenses(docs: DataFrame, notices: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Find ``notices (license, notice)`` in all texts.
 
@@ -85,16 +90,18 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, percent: int = PERCENT) -
     Repeated rows count as one document; rows without doc_id count together. Other
     columns are not used. ``notices`` is a curated list: its shingles become part of the plan.
     """
-    words = notices.where("license is not null and notice is not null").select("license", split_words(F.col("notice")).alias("words"))
-    known = words.select("license", F.array_distinct(F.transform(positions(F.col("words")), lambda i: shingle(F.col("words"), i))).alias("notice"))
+    words = notices.where("license is not null and notice is not null").select("license", computed_once(split_words(F.col("notice"))).alias("words"))
+    shingles = F.array_distinct(F.transform(positions(F.col("words")), lambda i: shingle(F.col("words"), i)))
+    known = words.select("license", computed_once(shingles).alias("notice"))
     size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int")
     known = known.where(F.size("notice") > 0).withColumn("size", size_class)
     universe = [r[0] for r in known.select(F.explode("notice")).distinct().collect()]
     sizes = [r[0] for r in known.select("size").distinct().collect()]
 
-    text = docs.select("doc_id", split_words(F.col("text")).alias("words"))
+    text = docs.select("doc_id", computed_once(split_words(F.col("text"))).alias("words"))
     hits = F.filter(positions(F.col("words")), lambda i: shingle(F.col("words"), i).isin(universe))
-    hits = text.select("doc_id", F.transform(hits, lambda i: F.struct(i.alias("at"), shingle(F.col("words"), i).alias("shingle"))).alias("hits"))
+    hits = F.transform(hits, lambda i: F.struct(i.alias("at"), shingle(F.col("words"), i).alias("shingle")))
+    hits = text.select("doc_id", computed_once(hits).alias("hits"))
     places = [window_places(size, before) for size in sizes for before in (0, 1)]
     if not places:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(0.0).alias("contained")).limit(0)
