@@ -136,6 +136,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
     queries = quantise(vectors.where("vec_id is not null").where(is_query)).distinct().mapInArrow(together, "query_ids binary, queries binary")
     # Every group of queries visits every block of the index.
     visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))).join(index, "shard")
+    # Visits are few small rows with much work each, so they are dealt out to all cores.
+    visits = visits.repartition(max(shards, 2 * vectors.sparkSession.sparkContext.defaultParallelism))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
