@@ -202,15 +202,20 @@ def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
 def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
     """Similar pairs of nodes, enough to connect all that are linked; only nodes of one group are compared.
 
-    A group larger than ``BLOCK`` is cut into blocks, and every two blocks meet in a task.
+    Similar sets are in the same or in neighbouring bands of size, so a group is
+    compared band by band, each with the next. What is still larger than ``BLOCK``
+    is cut into blocks, and every two blocks meet in a task.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("n_blocks"))
-    members = groups.join(blocks, "component").join(nodes, "node")
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent))).cast("int")
+    members = groups.join(nodes, "node").withColumn("band", band).withColumn("space", F.explode(F.array("band", F.col("band") - 1)))
+    # Without a set of the space's own band, the sets of the next band meet in their own space.
+    spaces = members.groupBy("component", "space").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("band") == F.col("space")).alias("own_band"))
+    spaces = spaces.where("n > 1 and own_band").select("component", "space", F.ceil(F.col("n") / F.lit(BLOCK)).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    members = members.withColumn("own", own).select(
-        "doc_id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    members = members.join(spaces, ["component", "space"]).withColumn("own", own).select(
+        "doc_id", "component", "space", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
     )
-    meeting = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    meeting = F.xxhash64("component", "space", F.least("own", "other"), F.greatest("own", "other"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id", meeting.alias("meeting")), "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +255,7 @@ def similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -
     ``doc_id`` and ``text`` are not used.
     """
     sets = materialise(describe_sets(docs, k), "sets")
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     groups = materialise(connected_components(candidate_links(docs, k, percent)), "groups")
     linked = connected_components(exact_links(docs, nodes, groups, k, percent))
     labelled = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
