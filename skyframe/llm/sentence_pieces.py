@@ -28,7 +28,7 @@ from skyframe.llm.text import as_bytes, slices
 from skyframe.sources.tables import read_table
 
 # Words and neighbouring pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 SPACE_MARK = "▁"
 UNKNOWN = -1
 
@@ -144,8 +144,10 @@ class Pieces:
         mark = SPACE_MARK.encode()
         split = [self.words.findall(b" " + text.replace(mark, b" ")) if text else [] for text in texts]
         words = list(chain.from_iterable(split))
-        if len(self.index) > REMEMBERED or len(self.fits) > REMEMBERED:
-            self.clear(), self.fits.clear()
+        if len(self.index) > REMEMBERED:
+            self.clear()
+        if len(self.fits) > REMEMBERED:
+            self.fits.clear()
         if new := list(set(words) - self.index.keys()):
             self.learn(new)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
