@@ -110,3 +110,18 @@ def zones_touched(dec0: Column, radius: Column, zone_height_deg: float) -> Colum
     return F.when(ok, F.sequence(zone_of(lo, zone_height_deg), zone_of(hi, zone_height_deg))).otherwise(
         F.array().cast("array<int>")
     )
+
+
+def ra_cell_of(ra: Column, n_cells: int) -> Column:
+    """Number of the cell that holds a right ascension; ``n_cells`` equal ones go round the sky from 0."""
+    return F.pmod(F.floor(ra * n_cells / 360.0), F.lit(n_cells)).cast("int")
+
+
+def ra_cells_touched(ra0: Column, dec0: Column, radius: Column, n_cells: int) -> Column:
+    """Array of the RA cells that a cone of per-row centre and radius can touch; all of them if it holds a pole."""
+    bounded = (radius < 90) & (F.abs(dec0) + radius < 90)
+    reach = F.degrees(F.asin(F.least(F.sin(F.radians(radius)) / F.cos(F.radians(dec0)), F.lit(1.0)))) + BOUND_SLACK_DEG
+    first = F.floor((ra0 - reach) * n_cells / 360.0)
+    last = F.least(F.floor((ra0 + reach) * n_cells / 360.0), first + n_cells - 1)
+    some = F.transform(F.sequence(first, last), lambda i: F.pmod(i, F.lit(n_cells)).cast("int"))
+    return F.when(bounded, some).otherwise(F.sequence(F.lit(0), F.lit(n_cells - 1)))

@@ -3,10 +3,10 @@
 A single cone is a filter whose declination band and RA intervals reach the
 Parquet scan, followed by the exact great-circle test. Many cones are answered
 with the zones algorithm (Gray, Nieto-Santisteban and Szalay, 2006): the sky is
-cut into declination zones, each cone is exploded to the zones it touches, and
-cones and components meet in an equi-join on (catalogue, zone) with the exact
-distance as the residual condition. A component lies in one zone, so no pair is
-produced twice, and no pair is formed outside the touched zones.
+cut into declination zones and these into cells by right ascension. Each cone is
+exploded to the cells it touches, and cones and components meet in an equi-join
+on (catalogue, zone, cell) with the exact distance as the residual condition. A
+component lies in one cell, so no pair is produced twice.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.functions.sphere import cone, separation_deg, within, zone_of, zones_touched
-from skyframe.session import BROADCAST_ROW_LIMIT
+from skyframe.functions.sphere import cone, ra_cell_of, ra_cells_touched, separation_deg, within, zone_of, zones_touched
+from skyframe.session import materialise
 
 # Height of a declination zone for the cone join, degrees.
 ZONE_HEIGHT_DEG = 1.0
-# Ways each (catalogue, zone) key is split when both sides must be shuffled.
-JOIN_SALTS = 16
+# Cells that a zone is cut into by right ascension for the cone join.
+RA_CELLS = 24
 
 
 def cone_filter(df: DataFrame, ra0: float, dec0: float, radius: float) -> DataFrame:
@@ -52,7 +52,7 @@ def cone_join(
     components: DataFrame,
     zone_height_deg: float = ZONE_HEIGHT_DEG,
     extra: Column | None = None,
-    salts: int = JOIN_SALTS,
+    ra_cells: int = RA_CELLS,
 ) -> DataFrame:
     """Pair every request with every component of its catalogue inside its cone.
 
@@ -62,31 +62,21 @@ def cone_join(
     output beside the component columns. ``extra`` is a further condition over
     both sides (per-request filters).
 
-    The exploded request side is broadcast when its row count is within
-    ``BROADCAST_ROW_LIMIT``, which leaves the component scan unshuffled.
-    Otherwise both sides shuffle on (catalogue, zone, salt): each component
-    takes one of ``salts`` salts by its id and each request row is copied to
-    every salt, so a zone holding a large share of the components is spread
-    over ``salts`` tasks instead of one.
+    The requests with their sky cells are written first, so that Spark knows
+    their size: it broadcasts them if they are small, which leaves the component
+    scan unshuffled, and otherwise shuffles both sides by catalogue and sky
+    cell, where adaptive execution splits cells that hold too much.
     """
     req = requests.select([F.col(c).alias(f"req_{c}") for c in requests.columns])
-    req = req.withColumn("_zone", F.explode(zones_touched(F.col("req_dec_deg"), F.col("req_fov_deg"), zone_height_deg)))
+    centre = F.col("req_ra_deg"), F.col("req_dec_deg"), F.col("req_fov_deg")
+    req = req.withColumn("req_zone", F.explode(zones_touched(*centre[1:], zone_height_deg)))
+    req = materialise(req.withColumn("req_cell", F.explode(ra_cells_touched(*centre, ra_cells))), "request-cells")
     comp = components.withColumn("_zone", zone_of(F.col("dec_deg"), zone_height_deg))
-    small = req.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    if small:
-        req = F.broadcast(req)
-        key = (comp["gsm_id"] == req["req_catalogue_id"]) & (comp["_zone"] == req["_zone"])
-    else:
-        comp = comp.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
-        req = req.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-        key = (
-            (comp["gsm_id"] == req["req_catalogue_id"]) & (comp["_zone"] == req["_zone"])
-            & (comp["_salt"] == req["_salt"])
-        )
+    comp = comp.withColumn("_cell", ra_cell_of(F.col("ra_deg"), ra_cells))
     cond = (
-        key
+        (comp["gsm_id"] == req["req_catalogue_id"]) & (comp["_zone"] == req["req_zone"]) & (comp["_cell"] == req["req_cell"])
         & within(comp["ra_deg"], comp["dec_deg"], req["req_ra_deg"], req["req_dec_deg"], req["req_fov_deg"])
     )
     if extra is not None:
         cond = cond & extra
-    return comp.join(req, cond).drop("_zone", "_salt")
+    return comp.join(req, cond).drop("_zone", "_cell", "req_zone", "req_cell")

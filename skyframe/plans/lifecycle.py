@@ -1,14 +1,10 @@
 """Catalogue lifecycle jobs: stage, review, commit, reject, import, delete, expire.
 
-Each job has a pure planning step, from the current tables to a report and
-the rows to add, and an ``apply_*`` step that appends those rows to a
-:class:`~skyframe.sinks.store.CatalogueStore`. The report functions take
-``(spark, tables_dir)`` like every other job.
-
-Order of writes: component rows first, the catalogue snapshot that makes
-them visible last, then task events. A job that stops midway leaves rows no
-catalogue points at; re-running plans again from the store and skips rows
-already published, so nothing is published twice.
+Each changing job is an ``apply_*`` function on a
+:class:`~skyframe.sinks.store.CatalogueStore`. It takes effect as a whole or not
+at all, so after a stop it is simply run again. The functions that take
+``(spark, tables_dir)`` run the same job on a new store over the tables of that
+folder, or on the store given in its place, and return the job's report.
 """
 
 from __future__ import annotations
@@ -23,13 +19,14 @@ from pyspark.sql import functions as F
 from skyframe.functions.text import wall_clock
 from skyframe.operators import maintenance as M
 from skyframe.operators.catalogues import assign_versions
+from skyframe.operators.cone import cone_filter
 from skyframe.operators.ordering import number_rows
 from skyframe.operators.tasks import fold_events
 from skyframe.plans.ingest import UploadScan, upload_verdicts
 from skyframe.schema import CATALOGUES, COMPONENT_COLUMNS, STAGED_COMPONENTS
-from skyframe.session import materialise
+from skyframe.session import materialise, scratch_folder
 from skyframe.sinks.store import CatalogueStore
-from skyframe.sources.tables import Tables, tables_of
+from skyframe.sources.tables import tables_of
 
 # End of the data span; the default "now" of the expiry report.
 DEFAULT_NOW = dt.datetime(2026, 12, 20)
@@ -93,46 +90,60 @@ class CommitPlan:
     catalogues: DataFrame   # the catalogue table after the commit
 
 
+def conflicting_catalogues(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``gsm_id`` of catalogues whose new rows repeat a component ID or have one that is published already."""
+    ids = rows.select("gsm_id", "component_id", F.lit(True).alias("new"))
+    published = components.join(ids.select("gsm_id").distinct(), "gsm_id", "left_semi")
+    both = ids.unionByName(published.select("gsm_id", "component_id", F.lit(False).alias("new")))
+    repeated = both.groupBy("gsm_id", "component_id").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"))
+    return repeated.filter((F.col("n") > 1) & F.col("new")).select("gsm_id").distinct()
+
+
+def published_as(catalogues: DataFrame, versions: DataFrame) -> DataFrame:
+    """The catalogue table with the catalogues of ``versions (catalogue_id, version)`` published."""
+    new = versions.select(F.col("catalogue_id").alias("_id"), F.col("version").alias("_version"))
+    joined = catalogues.join(new, catalogues["id"] == new["_id"], "left")
+    changed = {"version": F.coalesce("_version", "version"), "staging": F.col("staging") & F.col("_id").isNull()}
+    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in CATALOGUES.fieldNames()])
+
+
 def plan_commit(tables) -> CommitPlan:
     """Publish every staged catalogue (staging, no version, at least one staged row).
 
-    Candidates sharing a name take successive versions in ascending id. Staged
-    rows move under the catalogue id with fresh component ids; rows already
-    published there (a commit that stopped midway) are not moved again.
+    A candidate with a component ID repeated among its staged rows, or published
+    under its id already, is refused whole and stays staged. The others take
+    successive versions in ascending id where they share a name. Staged rows
+    move under the catalogue id with fresh component ids.
     """
     cats, staged, comps = tables.catalogues, tables.staged, tables.components
-    counts = M.counts_by(staged.select("upload_id"), "upload_id", "n_rows")
-    cand = cats.filter(F.col("staging") & F.col("version").isNull()).select(
-        F.col("id").alias("catalogue_id"), "upload_id", "catalogue_name"
-    ).join(counts, "upload_id")
-    cand = assign_versions(cand, cats, "catalogue_id")
-    report = cand.select("catalogue_id", "upload_id", "catalogue_name", "version", F.col("n_rows").cast("long"))
-
-    moving = staged.join(cand.select("upload_id", "catalogue_id"), "upload_id")
-    moving = moving.withColumn("gsm_id", F.col("catalogue_id"))
-    already = comps.select("gsm_id", "component_id")
-    moving = moving.join(already, ["gsm_id", "component_id"], "left_anti")
-    base = comps.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    order = [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()]
-    numbered = number_rows(moving.drop("id"), order, "_n")
-    new_rows = numbered.withColumn("id", base + F.col("_n")).select("id", "gsm_id", *COMPONENT_COLUMNS)
-
-    upd = report.select(F.col("catalogue_id").alias("_cid"), F.col("version").alias("_v"))
-    j = cats.join(upd, cats["id"] == upd["_cid"], "left")
-    next_cats = j.select(
-        *[
-            F.coalesce("_v", "version").alias("version") if c == "version"
-            else F.when(F.col("_cid").isNotNull(), F.lit(False)).otherwise(F.col("staging")).alias("staging")
-            if c == "staging" else F.col(c)
-            for c in CATALOGUES.fieldNames()
-        ]
+    waiting = cats.filter(F.col("staging") & F.col("version").isNull())
+    rows = staged.drop("gsm_id").join(waiting.select("upload_id", F.col("id").alias("gsm_id")), "upload_id")
+    rows = rows.join(conflicting_catalogues(rows, comps), "gsm_id", "left_anti")
+    counts = M.counts_by(rows.select("gsm_id"), "gsm_id", "n_rows").withColumnRenamed("gsm_id", "catalogue_id")
+    named = waiting.select(F.col("id").alias("catalogue_id"), "upload_id", "catalogue_name")
+    report = assign_versions(named.join(counts, "catalogue_id"), cats, "catalogue_id").select(
+        "catalogue_id", "upload_id", "catalogue_name", "version", "n_rows"
     )
-    return CommitPlan(report, new_rows, next_cats)
+    return CommitPlan(report, with_component_ids(rows, comps), published_as(cats, report))
+
+
+def with_component_ids(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` as published components, with ids above those of ``components``."""
+    base = components.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    order = [F.col("gsm_id").asc(), F.col("upload_id").asc(), F.col("component_id").asc()]
+    return _new_ids(rows.drop("id"), base, order).select("id", "gsm_id", *COMPONENT_COLUMNS)
+
+
+def store_over(spark: SparkSession, source, start_empty: tuple[str, ...] = ()) -> CatalogueStore:
+    """``source`` itself if it is a store, else a new store over the tables of that folder."""
+    if isinstance(source, CatalogueStore):
+        return source
+    return CatalogueStore(spark, scratch_folder(spark, "catalogue-store"), tables_of(spark, source), start_empty)
 
 
 def commit_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions each staged catalogue would be published under, with its row count."""
-    return plan_commit(tables_of(spark, tables_dir)).report
+    """Publish each staged catalogue; returns its version and row count."""
+    return apply_commit(store_over(spark, tables_dir))
 
 
 def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=None) -> DataFrame:
@@ -149,17 +160,65 @@ def status_events(uploads: DataFrame, status: str, now: dt.datetime, message=Non
 
 
 def apply_commit(store: CatalogueStore, now: dt.datetime | None = None) -> DataFrame:
-    """Run the commit on a store; returns the report (materialised before the writes)."""
-    now = now or dt.datetime.now()
+    """Publish the staged catalogues of a store; returns the report of :func:`plan_commit`."""
     plan = plan_commit(store)
     report = materialise(plan.report, "commit-report")
-    store.append_components(plan.new_rows)
-    store.write_catalogues(materialise(plan.catalogues, "catalogues"))
-    store.remove("upload", report.select(F.col("upload_id").alias("key")))
-    store.append_events(status_events(report, "completed", now))
+    load = store.open()
+    load.components(plan.new_rows)
+    load.remove("upload", report.select("upload_id"))
+    load.events(status_events(report, "completed", now or dt.datetime.now()))
+    load.finish(published_as(store.catalogues, report))
+    return report
+
+
+def commit_then_query(spark: SparkSession, tables_dir: str, ra: float = 150.3125, dec: float = -31.1875,
+                      radius: float = 3.0) -> DataFrame:
+    """Commit all staged uploads, then list the published components in a cone, marking the new ones."""
+    store = store_over(spark, tables_dir)
+    before = store.components.select(F.max("id")).first()[0] or 0
+    apply_commit(store)
+    cats = store.catalogues.filter(~F.col("staging")).select(F.col("id").alias("catalogue_id"), "catalogue_name", "version")
+    rows = cone_filter(store.components, ra, dec, radius)
+    return rows.join(cats, rows["gsm_id"] == cats["catalogue_id"]).select(
+        "catalogue_id", "catalogue_name", "version", "component_id", "ra_deg", "dec_deg", "i_pol_jy",
+        (F.col("id") > before).alias("is_new"),
+    )
+
+
+def apply_finish_commits(store: CatalogueStore, now: dt.datetime | None = None) -> DataFrame:
+    """Complete catalogues that have a version but are still staged, with rows left to publish.
+
+    Adds each staged component ID that is not published under the catalogue yet,
+    from its staged row with the lowest id. Returns the catalogues with their
+    published rows before and after.
+    """
+    cats, staged, comps = store.catalogues, store.staged, store.components
+    half = cats.filter(F.col("staging") & F.col("version").isNotNull())
+    half = half.join(staged.select("upload_id"), "upload_id", "left_semi").select(
+        F.col("id").alias("catalogue_id"), "upload_id", "catalogue_name", "version"
+    )
+    half = materialise(half, "half-published")
+    rows = staged.drop("gsm_id").join(half.select("upload_id", F.col("catalogue_id").alias("gsm_id")), "upload_id")
+    first = rows.groupBy("gsm_id", "component_id").agg(F.min_by(F.struct(*rows.columns), "id").alias("row")).select("row.*")
+    there = comps.select("gsm_id", "component_id").join(half.select(F.col("catalogue_id").alias("gsm_id")), "gsm_id", "left_semi")
+    missing = materialise(first.join(there, ["gsm_id", "component_id"], "left_anti"), "unpublished")
+    count = lambda df, name: M.counts_by(df.select(F.col("gsm_id").alias("catalogue_id")), "catalogue_id", name)
+    report = half.join(count(there, "n_before"), "catalogue_id", "left").join(count(missing, "n_added"), "catalogue_id", "left")
+    report = report.na.fill(0, ["n_before", "n_added"]).withColumn("n_after", F.col("n_before") + F.col("n_added"))
+    report = materialise(report, "finish-report")
+    load = store.open()
+    load.components(with_component_ids(missing, comps))
+    load.remove("upload", report.select("upload_id"))
+    load.events(status_events(report, "completed", now or dt.datetime.now()))
+    load.finish(published_as(cats, report))
     return report
 
 
+def finish_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish every interrupted commit; returns the rows published before, added and after."""
+    return apply_finish_commits(store_over(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reject
 # ---------------------------------------------------------------------------
@@ -178,22 +237,22 @@ def plan_reject(tables, upload_id: str) -> DataFrame:
 
 def reject_upload(spark: SparkSession, tables_dir: str, catalogue_name: str = "CALIB-bright") -> DataFrame:
     """Reject the staged upload of the named catalogue: its staged rows and catalogue go."""
-    t = tables_of(spark, tables_dir)
-    row = t.catalogues.filter(
+    store = store_over(spark, tables_dir)
+    row = store.catalogues.filter(
         (F.col("catalogue_name") == catalogue_name) & F.col("staging") & F.col("version").isNull()
     ).orderBy("id").select("upload_id").first()
     if row is None:
         raise ValueError(f"no staged upload of catalogue {catalogue_name!r}")
-    return plan_reject(t, row["upload_id"])
+    return apply_reject(store, row["upload_id"])
 
 
 def apply_reject(store: CatalogueStore, upload_id: str, now: dt.datetime | None = None) -> DataFrame:
-    now = now or dt.datetime.now()
+    """Delete a staged upload's rows and catalogue; its task stays, as failed."""
     report = materialise(plan_reject(store, upload_id), "reject-report")
-    remaining = materialise(store.catalogues.filter(F.col("upload_id") != upload_id), "catalogues")
-    store.remove("upload", report.select(F.col("upload_id").alias("key")))
-    store.write_catalogues(remaining)
-    store.append_events(status_events(report, "failed", now, F.lit("Rejected by user")))
+    load = store.open()
+    load.remove("upload", report.select("upload_id"))
+    load.events(status_events(report, "failed", now or dt.datetime.now(), F.lit("Rejected by user")))
+    load.finish(store.catalogues.filter(F.col("upload_id") != upload_id))
     return report
 
 
@@ -207,23 +266,35 @@ def apply_delete(store: CatalogueStore, catalogue_id: int) -> DataFrame:
     report = materialise(report, "delete-report")
     cat = store.catalogues.filter(F.col("id") == catalogue_id)
     uploads = store.staged.filter(F.col("gsm_id") == catalogue_id).select("upload_id").union(cat.select("upload_id"))
-    store.remove("catalogue", cat.select(F.col("id").alias("key")))
-    store.remove("upload", uploads.distinct().withColumnRenamed("upload_id", "key"))
-    store.write_catalogues(materialise(store.catalogues.filter(F.col("id") != catalogue_id), "catalogues"))
+    load = store.open()
+    load.remove("catalogue", cat.select("id"))
+    load.remove("upload", uploads.distinct())
+    load.finish(store.catalogues.filter(F.col("id") != catalogue_id))
     return report
 
 
-def apply_expire(store: CatalogueStore, now: dt.datetime, hours: float = M.DEFAULT_RETENTION_HOURS) -> dict:
-    """Remove expired staged catalogues and their rows, then orphaned staged rows; report partial commits."""
-    expired = materialise(M.expire_report(store.catalogues, store.staged, now, hours), "expired")
-    store.remove("upload", expired.select(F.col("upload_id").alias("key")))
-    keep = store.catalogues.join(expired.select(F.col("catalogue_id").alias("id")), "id", "left_anti")
-    keep = materialise(keep, "catalogues")
-    store.write_catalogues(keep)
-    orphans = materialise(M.orphaned_staging(store.staged, store.catalogues), "orphans")
-    store.remove("upload", orphans.select(F.col("upload_id").alias("key")))
-    partial = M.audit_partial_commits(store.staged, store.catalogues, store.components)
-    return {"expired": expired, "orphans": orphans, "partial_commits": partial}
+def apply_expire(store: CatalogueStore, now: dt.datetime, hours: float = M.DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Remove expired staged catalogues with their rows, and staged rows without a catalogue.
+
+    Returns what :func:`~skyframe.operators.maintenance.leftover_uploads` finds
+    after the expired ones are gone; of that, only the orphans are removed.
+    """
+    cats, staged = store.catalogues, store.staged
+    expired = materialise(M.expired_catalogues(cats, now, hours).select("id", "upload_id"), "expired")
+    kept = cats.join(expired.select("id"), "id", "left_anti")
+    staged = staged.join(expired.select("upload_id"), "upload_id", "left_anti")
+    findings = materialise(M.leftover_uploads(kept, store.components, staged), "leftover-uploads")
+    load = store.open()
+    orphans = findings.filter(F.col("finding") == "orphaned").select("upload_id")
+    load.remove("upload", expired.select("upload_id").union(orphans))
+    load.finish(kept)
+    return findings
+
+
+def expire_apply(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW,
+                 hours: float = M.DEFAULT_RETENTION_HOURS) -> DataFrame:
+    """Delete expired and orphaned staging data; returns the orphans and partial commits found."""
+    return apply_expire(store_over(spark, tables_dir), now, hours)
 
 
 # ---------------------------------------------------------------------------
@@ -262,7 +333,7 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
     base = tables.staged.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     staged_rows = _new_ids(rows, base, [F.col("upload_id").asc(), F.col("file_idx").asc(), F.col("row_num").asc()])
     staged_rows = staged_rows.withColumn("gsm_id", F.lit(None).cast("long")).select(*STAGED_COMPONENTS.fieldNames())
-    cat_base = tables.catalogues.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    cat_base = tables.catalogue_ids.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_cats = _new_ids(ok, cat_base, [F.col("upload_id").asc()]).select(
         "id", F.lit(None).cast("string").alias("version"), "catalogue_name", "upload_id",
         F.lit(True).alias("staging"), wall_clock(now).alias("uploaded_at"),
@@ -292,8 +363,8 @@ def plan_stage(tables, now: dt.datetime | None = None, exclude_uploads: DataFram
 
 
 def stage_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per upload: staged or failed as a whole, with record and error counts."""
-    return plan_stage(tables_of(spark, tables_dir)).report
+    """Stage or fail every upload as a whole; returns its record and error counts."""
+    return apply_stage(store_over(spark, tables_dir, start_empty=("upload_events",)), tables_of(spark, tables_dir))
 
 
 def _already_processed(store: CatalogueStore) -> DataFrame:
@@ -302,25 +373,28 @@ def _already_processed(store: CatalogueStore) -> DataFrame:
     return tasks.filter(F.col("status").isin("staged", "failed", "completed")).select("upload_id")
 
 
-def apply_stage(store: CatalogueStore, uploads: Tables, now: dt.datetime | None = None) -> DataFrame:
-    """Stage new uploads into the store; an upload with an outcome already is skipped."""
-    now = now or dt.datetime.now()
+class _WithUploads:
+    """A store's tables, beside uploads from elsewhere."""
+
+    def __init__(self, store: CatalogueStore, uploads):
+        self.catalogues, self.catalogue_ids = store.catalogues, store.catalogue_ids
+        self.components, self.staged = store.components, store.staged
+        self.upload_files, self.upload_metadata = uploads.upload_files, uploads.upload_metadata
 
-    class _Src:
-        upload_files = uploads.upload_files
-        upload_metadata = uploads.upload_metadata
-        catalogues = store.catalogues
-        staged = store.staged
 
-    plan = plan_stage(_Src, now, exclude_uploads=materialise(_already_processed(store), "processed"))
+def apply_stage(store: CatalogueStore, uploads, now: dt.datetime | None = None) -> DataFrame:
+    """Stage new uploads into the store; an upload with an outcome already is skipped."""
+    now = now or dt.datetime.now()
+    plan = plan_stage(_WithUploads(store, uploads), now, materialise(_already_processed(store), "processed"))
     report = materialise(plan.report, "stage-report")
-    store.append_staged(plan.staged_rows)
-    store.write_catalogues(materialise(store.catalogues.unionByName(plan.catalogues), "catalogues"))
-    store.append_report(plan.errors)
-    staged_ev = status_events(report.filter(F.col("status") == "staged"), "staged", now)
-    failed = materialise(plan.reasons, "stage-reasons")
-    failed_ev = status_events(failed, "failed", now, F.col("reason"))
-    store.append_events(staged_ev.unionByName(failed_ev))
+    staged = status_events(report.filter(F.col("status") == "staged"), "staged", now)
+    failed = status_events(plan.reasons, "failed", now, F.col("reason"))
+    load = store.open()
+    load.staged(plan.staged_rows)
+    load.append("validation_report", plan.errors)
+    load.append("stage_outcomes", report)
+    load.events(staged.unionByName(failed))
+    load.finish(store.catalogues.unionByName(plan.catalogues))
     return report
 
 
@@ -337,7 +411,7 @@ def plan_import(tables, now: dt.datetime | None = None) -> tuple[DataFrame, Data
     )
     cand = assign_versions(cand, tables.catalogues, "source_upload_id")
     report = cand.select("source_upload_id", "catalogue_name", "version", F.col("n_rows").cast("long"))
-    cat_base = tables.catalogues.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    cat_base = tables.catalogue_ids.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_cats = _new_ids(cand, cat_base, [F.col("source_upload_id").asc()])
     cat_rows = new_cats.select(
         "id", "version", "catalogue_name",
@@ -355,27 +429,18 @@ def plan_import(tables, now: dt.datetime | None = None) -> tuple[DataFrame, Data
 
 
 def import_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions and row counts of the uploads an administrator's import would publish."""
-    return plan_import(tables_of(spark, tables_dir))[0]
+    """Publish all valid uploads directly; returns their versions and row counts."""
+    return apply_import(store_over(spark, tables_dir), tables_of(spark, tables_dir))
 
 
-def apply_import(store: CatalogueStore, uploads: Tables, now: dt.datetime | None = None) -> DataFrame:
+def apply_import(store: CatalogueStore, uploads, now: dt.datetime | None = None) -> DataFrame:
     """Publish valid uploads directly (no review, no task rows)."""
-
-    class _Src:
-        upload_files = uploads.upload_files
-        upload_metadata = uploads.upload_metadata
-        catalogues = store.catalogues
-        staged = store.staged
-        components = store.components
-
-    report, cat_rows, comp_rows = plan_import(_Src, now)
-    cat_rows = materialise(cat_rows, "import-catalogues")
-    store.append_components(comp_rows)
-    store.write_catalogues(materialise(store.catalogues.unionByName(cat_rows), "catalogues"))
-    return materialise(report, "import-report")
-
-
+    report, cat_rows, comp_rows = plan_import(_WithUploads(store, uploads), now)
+    report = materialise(report, "import-report")
+    load = store.open()
+    load.components(comp_rows)
+    load.finish(store.catalogues.unionByName(cat_rows))
+    return report
 
 
 # ---------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch locations and size-checked broadcasts."""
+"""Session helpers: shared scratch locations and written intermediate results."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.

@@ -7,7 +7,10 @@ Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,6 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 class Tables:
     """The tables of one store folder, read on first use."""
 
@@ -36,6 +49,11 @@ class Tables:
     def catalogues(self) -> DataFrame:
         return self["catalogue_versions"]
 
+    @property
+    def catalogue_ids(self) -> DataFrame:
+        """Ids that catalogues have or had."""
+        return self.catalogues.select("id")
+
     @property
     def components(self) -> DataFrame:
         return self["sky_components"]

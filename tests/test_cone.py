@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from skyframe.functions.sphere import ra_intervals
+from skyframe.functions.sphere import ra_cells_touched, ra_intervals
 from skyframe.operators.cone import cone_filter, cone_join
 
 
@@ -89,16 +89,21 @@ def test_cone_bounds_reach_parquet_scan(spark, scratch):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(dec_deg" in plan and "LessThanOrEqual(ra_deg" in plan
 
 
-def test_salted_shuffle_join_equals_broadcast_join(spark, monkeypatch):
-    import skyframe.operators.cone as C
-
-    pts = _points(800)
-    comps = spark.createDataFrame(pts, "id long, gsm_id long, ra_deg double, dec_deg double")
+def test_shuffled_cone_join_equals_broadcast_join(spark):
+    comps = spark.createDataFrame(_points(800), "id long, gsm_id long, ra_deg double, dec_deg double")
     reqs = [(f"f{i}", i, 1 + i % 3, c[0], c[1], c[2]) for i, c in enumerate(CONES)]
     req_df = spark.createDataFrame(reqs, "flow_id string, pos int, catalogue_id long, ra_deg double, dec_deg double, fov_deg double")
-    broadcast = {(r.req_flow_id, r.id) for r in C.cone_join(req_df, comps).collect()}
-    monkeypatch.setattr(C, "BROADCAST_ROW_LIMIT", 5)
-    salted = C.cone_join(req_df, comps, salts=4)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert {(r.req_flow_id, r.id) for r in salted.collect()} == broadcast
+    broadcast = {(r.req_flow_id, r.id) for r in cone_join(req_df, comps).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {(r.req_flow_id, r.id) for r in cone_join(req_df, comps).collect()} == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_small_cones_touch_few_cells(spark):
+    row = spark.range(1).select(*[
+        F.size(ra_cells_touched(F.lit(ra), F.lit(dec), F.lit(r), 24)).alias(name)
+        for name, ra, dec, r in [("small", 100.0, 0.0, 1.0), ("seam", 0.0, 0.0, 1.0), ("pole", 10.0, 89.5, 1.0), ("wide", 10.0, 0.0, 60.0)]
+    ]).first()
+    assert (row.small, row.seam, row.pole) == (1, 2, 24) and 8 <= row.wide <= 10

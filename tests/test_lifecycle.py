@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, rows_of
 from skyframe.plans import lifecycle as L
-from skyframe.sinks.store import CatalogueStore
+from skyframe.sinks.store import CatalogueStore, Load
 from skyframe.sources.tables import Tables
 
 NOW = dt.datetime(2026, 12, 20)
 
 
 def _store(spark, scratch):
-    return CatalogueStore.create(spark, f"{scratch}/store", Tables(spark, data_dir("sf0.001")))
+    return CatalogueStore(spark, f"{scratch}/store", Tables(spark, data_dir("sf0.001")))
 
 
 def test_commit_publishes_once(spark, scratch):
@@ -23,8 +24,6 @@ def test_commit_publishes_once(spark, scratch):
     plan = L.plan_commit(store)
     expected = {r.catalogue_id: (r.version, r.n_rows) for r in plan.report.collect()}
     assert expected
-    # a first attempt stops after writing the component rows
-    store.append_components(plan.new_rows)
     report = L.apply_commit(store, NOW)
     assert {r.catalogue_id: (r.version, r.n_rows) for r in report.collect()} == expected
     cats = {r.id: r for r in store.catalogues.collect()}
@@ -71,16 +70,17 @@ def test_delete_and_expire(spark, scratch):
     assert store.catalogues.filter(F.col("id") == 20).count() == 0
     assert store.components.filter(F.col("gsm_id") == 20).count() == 0
     expired = {r.catalogue_id for r in L.expire_staging(spark, data_dir("sf0.001")).collect()}
-    out = L.apply_expire(store, NOW)
-    assert {r.catalogue_id for r in out["expired"].collect()} == expired
+    found = {r.upload_id: r for r in L.apply_expire(store, NOW).collect()}
     assert store.catalogues.filter(F.col("id").isin(list(expired))).count() == 0
-    assert out["orphans"].count() >= 0
+    assert "orphaned" in {r.finding for r in found.values()}
+    again = L.apply_expire(store, NOW).collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in found.values() if r.finding != "orphaned"}
     assert L.M.orphaned_staging(store.staged, store.catalogues).count() == 0
 
 
 def test_stage_is_whole_and_once(spark, scratch):
     tables = Tables(spark, data_dir("sf0.001"))
-    store = CatalogueStore.create(spark, f"{scratch}/store", tables, with_components=False, with_events=False)
+    store = CatalogueStore(spark, f"{scratch}/store", tables, start_empty=("upload_events",))
     report = {r.upload_id: r for r in L.apply_stage(store, tables, NOW).collect()}
     batch = {r.upload_id: r for r in L.stage_upload(spark, data_dir("sf0.001")).collect()}
     assert report == batch
@@ -94,9 +94,107 @@ def test_stage_is_whole_and_once(spark, scratch):
     assert store.staged.count() == sum(counts.values())
 
 
+class Stopped(Exception):
+    pass
+
+
+def stop_after(monkeypatch, writes):
+    """Let a job write ``writes`` times, then stop it; returns a function that lifts the limit."""
+    append, done = Load.append, []
+
+    def limited(self, name, rows, *partitions):
+        if len(done) == writes:
+            raise Stopped
+        append(self, name, rows, *partitions)
+        done.append(name)
+
+    monkeypatch.setattr(Load, "append", limited)
+    return lambda: monkeypatch.setattr(Load, "append", append)
+
+
+def contents(store):
+    """The store's rows, without ids drawn at random."""
+    cats = store.catalogues.withColumn("upload_id", F.regexp_replace("upload_id", "^init-.*", "init"))
+    return [rows_of(t) for t in (cats, store.components, store.staged, store.upload_events)]
+
+
+@pytest.mark.parametrize("name", ["commit", "finish", "delete", "expire", "stage", "import"])
+def test_stopped_jobs_change_nothing_and_can_be_repeated(spark, scratch, monkeypatch, name):
+    tables = Tables(spark, data_dir("sf0.001"))
+    job = {
+        "commit": lambda store: L.apply_commit(store, NOW),
+        "finish": lambda store: L.apply_finish_commits(store, NOW),
+        "delete": lambda store: L.apply_delete(store, 20),
+        "expire": lambda store: L.apply_expire(store, NOW),
+        "stage": lambda store: L.apply_stage(store, tables, NOW),
+        "import": lambda store: L.apply_import(store, tables, NOW),
+    }[name]
+    empty = ("upload_events",)
+    whole = CatalogueStore(spark, f"{scratch}/whole", tables, empty)
+    before = contents(whole)
+    job(whole)
+    expected = contents(whole)
+    assert expected != before
+    store = CatalogueStore(spark, f"{scratch}/stopped", tables, empty)
+    for writes in range({"stage": 6, "commit": 5, "finish": 5, "delete": 4}.get(name, 3)):
+        lift = stop_after(monkeypatch, writes)
+        with pytest.raises(Stopped):
+            job(store)
+        lift()
+    assert contents(store) == before
+    job(store)
+    assert contents(store) == expected
+
+
+def test_catalogue_ids_are_not_used_again(spark, scratch):
+    tables = Tables(spark, data_dir("sf0.001"))
+    store = CatalogueStore(spark, f"{scratch}/store", tables, ("upload_events",))
+    last = store.catalogues.select(F.max("id")).first()[0]
+    L.apply_delete(store, last)
+    L.apply_import(store, tables, NOW)
+    new = store.catalogues.filter(F.col("id") >= last).select("id")
+    assert new.count() and new.select(F.min("id")).first()[0] == last + 1
+    assert store.components.join(new, F.col("gsm_id") == new["id"], "left_semi").count() > 0
+
+
+def test_commit_refuses_catalogues_with_repeated_or_published_ids(spark, scratch):
+    store = _store(spark, scratch)
+    first, second = [r.catalogue_id for r in L.plan_commit(store).report.orderBy("catalogue_id").limit(2).collect()]
+    uploads = {r.id: r.upload_id for r in store.catalogues.collect()}
+    row = lambda cid: store.staged.filter(F.col("upload_id") == uploads[cid]).limit(1)
+    load = store.open()
+    load.staged(row(first))
+    load.components(row(second).withColumn("gsm_id", F.lit(second).cast("long")))
+    load.finish(store.catalogues)
+    done = {r.catalogue_id for r in L.apply_commit(store, NOW).collect()}
+    assert done and not done & {first, second}
+    assert store.catalogues.filter(F.col("id").isin(first, second) & F.col("staging") & F.col("version").isNull()).count() == 2
+
+
+def test_finished_commits_are_complete_and_visible(spark, scratch):
+    store = _store(spark, scratch)
+    rows = L.apply_finish_commits(store, NOW).collect()
+    assert rows
+    for r in rows:
+        assert r.n_after == r.n_before + r.n_added == store.components.filter(F.col("gsm_id") == r.catalogue_id).count()
+        assert store.staged.filter(F.col("upload_id") == r.upload_id).count() == 0
+        assert store.catalogues.filter(F.col("id") == r.catalogue_id).first().staging is False
+    assert L.apply_finish_commits(store, NOW).count() == 0
+
+
+def test_new_rows_show_once_their_catalogue_is_published(spark, scratch):
+    store = _store(spark, scratch)
+    rows = L.commit_then_query(spark, store, radius=180.0)
+    moved = L.apply_commit(_store(spark, f"{scratch}/other"), NOW).agg(F.sum("n_rows")).first()[0]
+    valid = ~(F.isnan("ra_deg") | F.isnan("dec_deg"))
+    assert 0 < rows.filter("is_new").count() <= moved
+    published = store.catalogues.filter(~F.col("staging")).select(F.col("id").alias("gsm_id"))
+    assert rows.count() == store.components.filter(valid).join(published, "gsm_id", "left_semi").count()
+
+
 def test_stage_records_reasons_and_report(spark, scratch):
     tables = Tables(spark, data_dir("sf0.01"))
-    store = CatalogueStore.create(spark, f"{scratch}/store", tables, with_components=False, with_events=False)
+    store = CatalogueStore(spark, f"{scratch}/store", tables, start_empty=("upload_events",))
     report = {r.upload_id: r for r in L.apply_stage(store, tables, NOW).collect()}
     failed = {u for u, r in report.items() if r.status == "failed"}
     events = {r.upload_id: r.message for r in store.upload_events.filter(F.col("status") == "failed").collect()}
@@ -122,8 +220,6 @@ def test_queries_run_on_a_store_and_see_commits(spark, scratch):
 
 
 def test_unknown_ids_are_errors(spark):
-    import pytest
-
     from skyframe.plans import queries as Q
 
     d = data_dir("sf0.001")
