@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from conftest import data_dir, rows_of
 from skyframe.plans import serving as S
 from skyframe.plans import tasks as TK
 from skyframe.sources.tables import Tables
+from skyframe.streaming import changelog
 from skyframe.streaming import serving as SS
 from skyframe.streaming import state as ST
 
@@ -65,6 +67,25 @@ def test_serving_twice_serves_nothing_new(spark, scratch):
     assert again.count() == n
     manifest = spark.read.parquet(f"{scratch}/serve/manifest")
     assert manifest.select("flow_id", "pos").distinct().count() == manifest.count()
+    assert manifest.count()
+    for entry in manifest.collect():
+        lines = open(f"{scratch}/serve/products/{entry.path}", encoding="utf-8").read().splitlines()
+        assert sum(not line.startswith("#") for line in lines) == entry.n_rows
+        assert f"# CATALOGUE_METADATA_VERSION={entry.resolved_version}" in lines and f"# QUERY_FLOW={entry.flow_id}" in lines
+
+
+def test_repeating_a_stopped_batch_leaves_the_same_files_and_entries(spark, scratch):
+    tables = Tables(spark, data_dir("sf0.001"))
+    flows = SS.current_servable(tables.flows)
+
+    def outputs():
+        entries = changelog.current(spark, f"{scratch}/serve/manifest", spark.read.parquet(f"{scratch}/serve/manifest").drop("_batch").schema, ["flow_id", "pos"])
+        return sorted(r.path for r in entries.collect()), sorted(glob.glob(f"{scratch}/serve/products/**", recursive=True))
+
+    SS.serve(spark, flows, tables, f"{scratch}/serve", 0)
+    once = outputs()
+    SS.serve(spark, flows, tables, f"{scratch}/serve", 0)
+    assert outputs() == once
 
 
 def test_staging_stream_restarts_and_equals_batch(spark, scratch):
