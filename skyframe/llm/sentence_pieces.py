@@ -29,6 +29,8 @@ from skyframe.sources.tables import read_table
 
 # Words and neighbouring pieces that a worker remembers before it starts afresh.
 REMEMBERED = 200_000
+# Bytes of text encoded at once; larger slices save little time and leave a worker with more memory.
+ENCODED_BYTES = 512 << 10
 SPACE_MARK = "▁"
 UNKNOWN = -1
 
@@ -179,7 +181,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         model = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, counts = pieces(model).encode(as_bytes(batch.column("text")).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
