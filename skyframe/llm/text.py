@@ -6,7 +6,7 @@ white space that ``bytes.split`` uses. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -115,3 +115,20 @@ def hash_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     keep[first] = True
     at = np.flatnonzero(keep)
     return mix(total[at] + np.minimum(left[at], k).astype(np.uint64)), words.row[at], at
+
+
+def run_hasher(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the runs of words from each start up to each end, of any lengths."""
+    n = len(words.hash)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.hash * _powers(n, MULTIPLIER))))
+    inverse = _powers(n, pow(MULTIPLIER, -1, 2**64))
+    return lambda start, end: mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+def newline_counts(column: pa.Array, words: Words) -> np.ndarray:
+    """For each word, the number of line breaks before it in the whole column."""
+    texts = as_bytes(column)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    breaks = np.flatnonzero(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] == ord("\n"))
+    return np.searchsorted(breaks, words.start + bounds[words.row] - bounds[0])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from skyframe.llm.passages import drop_repeated_passages, remove_repeated_passages
@@ -37,3 +39,39 @@ def test_documents_keep_their_columns(spark):
     assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 2, 3, 4, 5, 5, 6, 7, 8, 11]
     assert all(r.n_chars == len(r.text) for r in rows if r.text is not None)
     assert drop_repeated_passages(docs.where(F.lit(False))).count() == 0
+
+
+def brute_force(texts: list[str], min_words: int) -> list[list[str]]:
+    """The words left of each one-line text if every run of words that occurs earlier is cut."""
+    seen, left = set(), []
+    for words in map(str.split, texts):
+        cut = set()
+        for i in range(len(words) - min_words + 1):
+            run = tuple(words[i : i + min_words])
+            cut |= set(range(i, i + min_words)) if run in seen else set()
+            seen.add(run)
+        left.append([w for i, w in enumerate(words) if i not in cut])
+    return left
+
+
+def test_passages_inside_lines(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"n{rng.randrange(10**9)}" for _ in range(n)]
+    sources = [fresh(300) for _ in range(4)]
+    texts = [" ".join(words) for words in sources]
+    for _ in range(60):  # made-up texts that quote 45 to 120 words of the sources or of each other
+        source, n = rng.choice(texts).split(), rng.randrange(45, 121)
+        at = rng.randrange(max(len(source) - n, 1))
+        texts.append(" ".join([*fresh(rng.randrange(40)), *source[at : at + n], *fresh(rng.randrange(40))]))
+    texts += ["ha " * 200, " ".join(["x", *["a", "b", "c"] * 17, "a", "b"]), "ho ha " * 90 + "ha " * 70]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = {r["row"].doc_id: r.text.split() for r in remove_repeated_passages(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute_force(texts, 50)
+
+
+def test_cut_lines_keep_their_breaks(spark):
+    halves = " ".join(LONG.split()[:25]) + "\n" + " ".join(LONG.split()[25:])
+    texts = [LONG, f"a {LONG}\nnext", f"{LONG} b\nnext", f"c {LONG} d", f"e {halves}\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["row"].doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert rows == {0: LONG, 1: "a \nnext", 2: "b\nnext", 3: "c d", 4: "e \nlast"}
