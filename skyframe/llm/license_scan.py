@@ -26,19 +26,50 @@ PERCENT = 80
 LEAST_SIMILARITY = 0.4 / 2.1
 MISSED_SHARE = 1e-4
 
-# Licence notices by SPDX identifier: the sentences by which works name or grant their licence.
+# Names that stand for a licence only where a work is put under it.
+GRANTED = [
+    ("0BSD", "Zero-Clause BSD License"), ("AGPL-3.0", "AGPLv3 License"), ("Apache-2.0", "Apache 2.0 License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSL-1.0", "Boost Software License"), ("GPL-2.0", "GPLv2 License"), ("GPL-3.0", "GPLv3 License"),
+    ("ISC", "ISC License"), ("LGPL-2.1", "LGPLv2.1 License"), ("LGPL-3.0", "LGPLv3 License"), ("MIT", "MIT License"), ("Unlicense", "Unlicense License"),
+    ("Zlib", "zlib License"),
+]
+GRANTS = [f"{verb} under the" for verb in ("licensed", "released", "distributed", "available", "published", "provided")] + ["terms of the", "subject to the"]
+GNU = [("AGPL", "Affero General", "3"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3")]
+CC = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
+# Licence notices by SPDX identifier: the words by which works name or grant their licence. They are kept
+# short around what tells two licences apart, so that one's notice does not contain enough of another's. Full texts are found by their titles or first sentences.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License, version 1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License, version 1.3"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    *[(name, f"{grant} {licence}") for name, licence in GRANTED for grant in GRANTS],
+    *[(f"{name}-{v if '.' in v else v + '.0'}", f"GNU {kind} Public License{by}{v}") for name, kind, v in GNU for by in (", version ", " v")],
+    *[(f"{name}-{v if '.' in v else v + '.0'}", f"terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {v} of the License")
+      for name, kind, v in GNU],
+    *[(f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in CC],
+    *[(f"CC-{code}-4.0", f"under CC {code} 4.0") for code, _ in CC],
 ]
 
 
