@@ -126,7 +126,7 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_path: str) -> D
     A document's tokens are its words, A-Z lower-cased, and one end. Returns per
     row ``doc_id, training, n_tokens, n_known`` (tokens that training has),
     ``train_tokens`` (their number in training), ``base_score`` (log10 probability
-    by word counts plus one) and ``score`` (log10 probability by the lattice
+    by counts plus one, unseen tokens taken as one more kind) and ``score`` (log10 probability by the lattice
     model). Null and empty texts hold just the end. Rows where ``training`` is
     null are not learnt from; repeated rows count each time. Without training
     rows all pieces are equally likely. An empty table gives no rows; other
@@ -157,12 +157,12 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_path: str) -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "log_p"])
 
     scored = words.mapInArrow(score, "word binary, count long, blocks array<long>, log_p double")
-    end_base, end_score = log10((ends + 1) / (tokens + kinds)) if tokens + kinds else 0.0, log10((ends + 1) / (tokens + 2))
+    end_base, end_score = log10((ends + 1) / (tokens + kinds + 1)), log10((ends + 1) / (tokens + 2))
 
     def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
         index = {word: i for i, word in enumerate(known["word"].to_pylist())}
         counts, log_p = known["count"].to_numpy(), known["log_p"].to_numpy()
-        base = np.log10((counts + 1) / max(1, tokens + kinds))
+        base = np.log10((counts + 1) / (tokens + kinds + 1))
         found = []
         for column in texts["text"].chunks:
             for text in as_bytes(column):

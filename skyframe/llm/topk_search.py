@@ -13,10 +13,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyframe.llm.vectors import as_matrix
 from skyframe.session import materialise
 from skyframe.sources.tables import read_table
 
@@ -24,29 +24,22 @@ SCALE = 1024
 NEIGHBOURS = 10
 BLOCK_ROWS = 16_384
 QUERIES_TOGETHER = 128
-# Components from here on would not leave room for sums in 64 bits.
-LARGEST = 2**24
+# Scaled components from here on can't be told from each other in 64 bits.
+LARGEST = 2**61
 
 
 def quantise(vectors: DataFrame) -> DataFrame:
     """``vec_id, values``: each component x as floor(1024 * x).
 
-    Null vectors and ones with a null, non-finite or oversized (from 2**24 after
-    scaling) component are left out.
+    Null vectors and ones with a null or non-finite component are left out; a
+    scaled component of 2**61 or more is an error.
     """
-    values = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * SCALE) < LARGEST))
+    scaled = F.transform("embedding", lambda x: x.cast("double") * SCALE)
+    values = F.transform(scaled, lambda x: F.when(F.abs(x) < LARGEST, F.floor(x)).otherwise(F.raise_error(F.lit("vector components are too large to search exactly"))))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     return vectors.where(usable).select(F.col("vec_id").cast("long"), values.alias("values"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Rows of integer lists; shorter ones are filled up with zeros, which add nothing to a product."""
-    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-    out = np.zeros((len(column), sizes.max(initial=0)), np.int64)
-    out[np.arange(out.shape[1]) < sizes[:, None]] = column.flatten().to_numpy()
-    return out
-
-
 def build_index(vectors: DataFrame) -> DataFrame:
     """Bit slices of quantised vectors: one row per block of at most ``BLOCK_ROWS`` vectors, ordered by id."""
 
@@ -54,7 +47,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
-                ids, values = part.column("vec_id").to_numpy(), _matrix(part.column("values"))
+                ids, values = part.column("vec_id").to_numpy(), as_matrix(part.column("values"))
                 order = np.argsort(ids, kind="stable")
                 low = int(values.min(initial=0))
                 digits = max(1, int(values.max(initial=0) - low).bit_length())
@@ -94,7 +87,7 @@ def add_slices(slices: np.ndarray, query: np.ndarray) -> tuple[list[np.ndarray],
                 columns[at + 1].append(a & b | either & c)
             rows = np.concatenate([either ^ c, rows[3 * third :]])
         total.append(rows[0])
-    return total, int(query[query < 0].sum()) * (2**digits - 1)
+    return total, sum(query[query < 0].tolist()) * (2**digits - 1)
 
 
 def best_rows(total: list[np.ndarray], alive: np.ndarray, k: int) -> np.ndarray:
@@ -119,7 +112,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
     vec_id, score``, ties to the smaller vec_id, fewer than ``k`` rows if there
     are no more vectors. Rows with unusable vectors (see ``quantise``) or null
     ids take no part; vectors of different lengths are compared as if the shorter
-    ended in zeros. Repeated rows are separate neighbours. Other columns are not used.
+    ended in zeros. A score beyond 64 bits is an error. Repeated rows are separate neighbours. Other columns are not used.
     """
     usable = quantise(vectors.where("vec_id is not null"))
     index = materialise(build_index(usable), "slices")
@@ -130,7 +123,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
         for batch in batches:
             for start in range(0, batch.num_rows, QUERIES_TOGETHER):
                 part = batch.slice(start, QUERIES_TOGETHER)
-                values = _matrix(part.column("values"))
+                values = as_matrix(part.column("values"))
                 yield pa.RecordBatch.from_pydict({"query_ids": [part.column("vec_id").to_numpy().tobytes()], "queries": [values.tobytes()]})
 
     queries = quantise(vectors.where("vec_id is not null").where(is_query)).distinct().mapInArrow(together, "query_ids binary, queries binary")
@@ -152,9 +145,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
                     alive = np.zeros(slices.shape[2] * 64, bool)
                     alive[: len(ids)] = ids != query_id
                     at = best_rows(total, np.packbits(alive, bitorder="little").view(np.uint64), k)
-                    bits = np.array([plane[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) for plane in total]).astype(np.int64)
-                    score = (bits << np.arange(len(total))[:, None]).sum(0) + constant + int(query.sum()) * visit["low"]
-                    found.append((np.full(len(at), query_id), ids[at], score))
+                    bits = np.array([plane[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) for plane in total]).astype(object)
+                    score = (bits << np.arange(len(total))[:, None]).sum(0) + constant + sum(query.tolist()) * visit["low"]
+                    found.append((np.full(len(at), query_id), ids[at], score.astype(np.int64)))  # an error if a score needs more than 64 bits
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -40,7 +40,7 @@ def test_counts_and_base_score(spark):
     for i, words in enumerate(split):
         r = rows[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in known for w in words), total)
-        assert r.base_score == pytest.approx(sum(math.log10((known[w] + 1) / (total + len(known))) for w in words))
+        assert r.base_score == pytest.approx(sum(math.log10((known[w] + 1) / (total + len(known) + 1)) for w in words))
         assert -math.inf < r.score < 0
     assert score_documents(docs.where(F.lit(False)), F.col("learn"), TOKENIZER).count() == 0
     assert score_documents(docs, F.lit(None).cast("boolean"), TOKENIZER).count() == len(texts)

@@ -23,7 +23,7 @@ def test_equals_brute_force(spark):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 0.3) for _ in range(12)]) for i in range(300)]
     rows += [(i, rows[7][1]) for i in range(300, 340)]  # copies tie
-    odd = [None, [], [None] * 12, [float("nan")] * 12, [float("inf")] * 12, [5000.0] * 12, [-1.5] * 12, [0.0] * 12, [0.2, 0.1]]
+    odd = [None, [], [None] * 12, [float("nan")] * 12, [float("inf")] * 12, [5000.0] * 12, [40_000.0] + [0.1] * 11, [-3e5] * 12, [1e7, -1e7] + [0.0] * 10, [-1.5] * 12, [0.0] * 12, [0.2, 0.1]]
     rows += [(i, v) for i, v in enumerate(odd, 395)] + [(None, rows[0][1])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("x")).repartition(3)
     for k in (10, 1000):
