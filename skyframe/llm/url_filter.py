@@ -65,7 +65,7 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     filled = keys.groupBy(block.alias("id")).agg(F.array(*[F.bit_or(bit) for bit in bits]).alias("numbers"))
     empty = F.array_repeat(F.lit(0).cast("long"), BLOCK_NUMBERS)
     every = keys.sparkSession.range(blocks).join(filled, "id", "left").select("id", F.coalesce("numbers", empty).alias("numbers"))
-    return every.agg(F.flatten(F.array_sort(F.collect_list(F.struct("id", "numbers")))["numbers"]))
+    return every.agg(F.flatten(F.array_sort(F.collect_list(F.struct("id", "numbers")))["numbers"]).alias("filter"))
 
 
 def might_contain(bloom: Column, key: Column, blocks: int) -> Column:
@@ -95,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     # Domains are keys as well, so an address on no listed domain is done before its path is looked at.
     keys = listed.select(F.explode(F.array("rule", "domain")).alias("key"))
     blocks = min(MOST_BLOCKS, 1 + 2 * n // KEYS_PER_BLOCK)
-    bloom = bloom_filter(keys, blocks).scalar()
+    bloom = materialise(bloom_filter(keys, blocks), "bloom-filter").scalar()
 
     addresses = pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     # Domains longer than any listed one need not be tried: the end of the host is enough.
