@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.versions import is_valid_version, version_key
 from skyframe.operators.catalogues import latest_per_name, published
+from skyframe.operators.crossmatch import nearest_in_other_catalogues
 from skyframe.schema import COMPONENT_COLUMNS
 from skyframe.sources.tables import tables_of
 
@@ -70,9 +71,19 @@ def flux_at(frequency_hz: float) -> Column:
     return F.when(F.coalesce(F.size("spec_idx"), F.lit(0)) <= 0, flux).otherwise(curved)
 
 
-def flux_at_frequency(spark: SparkSession, tables_dir: str, frequency_hz: float = 150e6) -> DataFrame:
-    """Predicted flux of every component of each name's latest version at ``frequency_hz``."""
+def latest_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The components of each name's latest published version, with ``catalogue_name`` and ``version``."""
     t = tables_of(spark, tables_dir)
     latest = latest_per_name(t.catalogues)
-    rows = t.components.join(latest, t.components["gsm_id"] == latest["catalogue_id"])
+    return t.components.join(latest, t.components["gsm_id"] == latest["catalogue_id"])
+
+
+def flux_at_frequency(spark: SparkSession, tables_dir: str, frequency_hz: float = 150e6) -> DataFrame:
+    """Predicted flux of every component of each name's latest version at ``frequency_hz``."""
+    rows = latest_components(spark, tables_dir)
     return rows.select("id", "catalogue_name", "version", "component_id", flux_at(frequency_hz).alias("flux_jy"))
+
+
+def crossmatch_catalogues(spark: SparkSession, tables_dir: str, radius_deg: float = 0.1) -> DataFrame:
+    """Nearest counterpart of every current component in the other catalogues, to confirm sources and compare surveys."""
+    return nearest_in_other_catalogues(latest_components(spark, tables_dir), radius_deg)
