@@ -68,8 +68,9 @@ def test_serving_twice_serves_nothing_new(spark, scratch):
     manifest = spark.read.parquet(f"{scratch}/serve/manifest")
     assert manifest.select("flow_id", "pos").distinct().count() == manifest.count()
     assert manifest.count()
-    for entry in manifest.collect():
-        lines = open(f"{scratch}/serve/products/{entry.path}", encoding="utf-8").read().splitlines()
+    for entry in manifest.filter("file is not null").collect():
+        assert entry.file.endswith(entry.path)
+        lines = open(f"{scratch}/serve/{entry.file}", encoding="utf-8").read().splitlines()
         assert sum(not line.startswith("#") for line in lines) == entry.n_rows
         assert f"# CATALOGUE_METADATA_VERSION={entry.resolved_version}" in lines and f"# QUERY_FLOW={entry.flow_id}" in lines
 
