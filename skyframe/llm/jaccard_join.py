@@ -31,8 +31,8 @@ from skyframe.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
-# Sets compared with one another in one go.
-BLOCK = 4000
+# Shingles of the sets on each side of a comparison; a task holds about 100 bytes for each.
+BLOCK_SHINGLES = 1 << 20
 # Cost of an index entry that unrelated sets share, against 1 for writing an entry.
 SHARED_ENTRY_COST = 100
 
@@ -203,14 +203,14 @@ def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, pe
     """Similar pairs of nodes, enough to connect all that are linked; only nodes of one group are compared.
 
     Similar sets are in the same or in neighbouring bands of size, so a group is
-    compared band by band, each with the next. What is still larger than ``BLOCK``
-    is cut into blocks, and every two blocks meet in a task.
+    compared band by band, each with the next. What has more than ``BLOCK_SHINGLES``
+    elements is cut into blocks, and every two blocks meet in a task.
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent))).cast("int")
     members = groups.join(nodes, "node").withColumn("band", band).withColumn("space", F.explode(F.array("band", F.col("band") - 1)))
     # Without a set of the space's own band, the sets of the next band meet in their own space.
-    spaces = members.groupBy("component", "space").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("band") == F.col("space")).alias("own_band"))
-    spaces = spaces.where("n > 1 and own_band").select("component", "space", F.ceil(F.col("n") / F.lit(BLOCK)).cast("int").alias("n_blocks"))
+    spaces = members.groupBy("component", "space").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), F.max(F.col("band") == F.col("space")).alias("own_band"))
+    spaces = spaces.where("n > 1 and own_band").select("component", "space", F.ceil(F.col("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
     members = members.join(spaces, ["component", "space"]).withColumn("own", own).select(
         "doc_id", "component", "space", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
@@ -220,21 +220,22 @@ def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, pe
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
+        last, held = None, 0
 
         def links() -> pa.RecordBatch:
             keys = np.array(list(sets), np.uint64).view(np.int64)
             pairs = np.array(links_between(list(sets.values()), percent), np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(keys[pairs[:, 0]]), pa.array(keys[pairs[:, 1]])], ["a", "b"])
 
-        last = None
         for batch in slices(batches, "text"):
             meetings = batch.column("meeting").to_numpy()
             for row, elements in shingle_sets(batch.column("text"), k):
                 # Small groups are compared together: sets of different groups share little.
-                if meetings[row] != last and len(sets) >= BLOCK // 8:
+                if meetings[row] != last and held >= BLOCK_SHINGLES // 8:
                     yield links()
                     sets.clear()
-                last = meetings[row]
+                    held = 0
+                last, held = meetings[row], held + len(elements)
                 sets[int(set_key(elements))] = elements
         if sets:
             yield links()
@@ -271,8 +272,8 @@ def drop_similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCE
 
     Rows keep all their columns. Rows without doc_id stay, and so do repeated rows of a document that stays.
     """
-    dropped = similar_documents(docs, k, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    dropped = similar_documents(docs, k, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
