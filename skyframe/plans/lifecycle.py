@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions.text import wall_clock
+from skyframe.functions.versions import is_valid_version, version_key
 from skyframe.operators import maintenance as M
-from skyframe.operators.catalogues import assign_versions
+from skyframe.operators import requests as R
+from skyframe.operators.catalogues import assign_versions, published
 from skyframe.operators.cone import cone_filter
 from skyframe.operators.ordering import number_rows
 from skyframe.operators.tasks import fold_events
@@ -273,6 +275,46 @@ def apply_delete(store: CatalogueStore, catalogue_id: int) -> DataFrame:
     return report
 
 
+def prunable_versions(tables) -> DataFrame:
+    """Every published catalogue with its rows and queued requests, and whether it can go (``deleted``).
+
+    A version can go if it was replaced, that is if a higher number is published
+    under its name, and no queued request resolves to it.
+    """
+    cats = published(tables.catalogues).select(F.col("id").alias("catalogue_id"), "upload_id", "catalogue_name", "version")
+    number = F.when(is_valid_version(F.col("version")), version_key(F.col("version")))
+    newest = cats.groupBy("catalogue_name").agg(F.max(number).alias("newest"))
+    validated = R.validate_requests(R.eligible_requests(tables.flows), tables.processing_blocks)
+    asked = R.resolve_requests(validated, tables.catalogues).filter("outcome = 'ok'").groupBy("catalogue_id").agg(F.count("*").alias("n_requests"))
+    rows = M.counts_by(tables.components.select(F.col("gsm_id").alias("catalogue_id")), "catalogue_id", "n_rows")
+    report = cats.join(newest, "catalogue_name").join(rows, "catalogue_id", "left").join(asked, "catalogue_id", "left")
+    report = report.na.fill(0, ["n_rows", "n_requests"])
+    deleted = F.coalesce(number < F.col("newest"), F.lit(False)) & (F.col("n_requests") == 0)
+    return report.select("catalogue_id", "upload_id", "catalogue_name", "version", "n_rows", "n_requests", deleted.alias("deleted"))
+
+
+def apply_prune(store: CatalogueStore) -> DataFrame:
+    """Delete replaced versions that no request needs, with their rows, then compact the store.
+
+    After a stop, running it again deletes what is left and compacts.
+    """
+    report = materialise(prunable_versions(store), "prune-report")
+    gone = report.filter("deleted")
+    if not gone.isEmpty():
+        left_over = store.staged.join(gone.select(F.col("catalogue_id").alias("gsm_id")), "gsm_id", "left_semi").select("upload_id")
+        load = store.open()
+        load.remove("catalogue", gone.select("catalogue_id"))
+        load.remove("upload", gone.select("upload_id").union(left_over).distinct())
+        load.finish(store.catalogues.join(gone.select(F.col("catalogue_id").alias("id")), "id", "left_anti"))
+    store.compact()
+    return report.drop("upload_id")
+
+
+def prune_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete replaced catalogue versions that no queued request needs; every version is a full copy."""
+    return apply_prune(store_over(spark, tables_dir))
+
+
 def apply_expire(store: CatalogueStore, now: dt.datetime, hours: float = M.DEFAULT_RETENTION_HOURS) -> DataFrame:
     """Remove expired staged catalogues with their rows, and staged rows without a catalogue.
 

@@ -1,10 +1,10 @@
 """Keyed streaming state: upload tasks from status events, flow status from snapshots.
 
-Both keep, per key, the distinct items seen so far (events by event_id,
-snapshots by revision) and recompute the key's row from them on every
-micro-batch that touches the key, so late and repeated items land where
-their event time or revision puts them. A key's items are few (an upload's
-status events, a flow's snapshots); no key gathers other keys' data.
+Late and repeated items land where their event time or revision puts them, so
+the tables equal those of the batch jobs. An upload's events are entries of a
+state map: a batch writes only its new events, however long the history. A flow
+keeps stretches of consecutive revisions with the same status, so its state
+grows with changes and gaps, not with snapshots.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from skyframe.operators.tasks import MIN_REASON_LENGTH
 from skyframe.schema import LSM_FLOWS, UPLOAD_EVENTS
@@ -29,13 +30,18 @@ TASK_SCHEMA = T.StructType([
     T.StructField("files_uploaded", T.LongType()),
     T.StructField("last_update", T.TimestampNTZType()),
 ])
-_EVENT_STATE = T.StructType([
-    T.StructField("event_id", T.ArrayType(T.LongType())),
-    T.StructField("status", T.ArrayType(T.StringType())),
-    T.StructField("message", T.ArrayType(T.StringType())),
-    T.StructField("has_file", T.ArrayType(T.BooleanType())),
-    T.StructField("event_time", T.ArrayType(T.TimestampNTZType())),
+# Times in the state are microseconds since 1970.
+_EVENT_KEY = T.StructType([T.StructField("event_id", T.LongType())])
+_EVENT = T.StructType([T.StructField("at", T.LongType()), T.StructField("message", T.StringType())])
+_LATEST = T.StructType([
+    T.StructField("at", T.LongType()),
+    T.StructField("event_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("files", T.LongType()),
 ])
+# State maps need this store; Spark's default one rewrites a key's whole state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 FLOW_STATE_SCHEMA = T.StructType([
     T.StructField("flow_id", T.StringType()),
@@ -43,91 +49,92 @@ FLOW_STATE_SCHEMA = T.StructType([
     T.StructField("since", T.TimestampNTZType()),
     T.StructField("n_changes", T.LongType()),
 ])
-_SNAPSHOT_STATE = T.StructType([
-    T.StructField("revision", T.ArrayType(T.IntegerType())),
+_STRETCHES = T.StructType([
+    T.StructField("first", T.ArrayType(T.IntegerType())),
+    T.StructField("last", T.ArrayType(T.IntegerType())),
     T.StructField("status", T.ArrayType(T.StringType())),
-    T.StructField("written_at", T.ArrayType(T.TimestampNTZType())),
+    T.StructField("since", T.ArrayType(T.TimestampNTZType())),
 ])
 
 
-def _fold_task(upload_id: str, ev: pd.DataFrame) -> dict:
-    ev = ev.drop_duplicates("event_id").sort_values(["event_time", "event_id"])
+def fold_messages(messages: list[str]) -> str | None:
+    """The reason that an upload's messages add up to: a missing or too short one is replaced, else they are joined."""
     reason = None
-    for m in ev["message"]:
-        if m is None or (isinstance(m, float) and pd.isna(m)):
-            continue
-        reason = m if reason is None or len(reason) < MIN_REASON_LENGTH else f"{reason}, {m}"
-    last = ev.iloc[-1]
-    return {
-        "upload_id": upload_id, "status": last["status"], "reason": reason,
-        "files_uploaded": int(ev["has_file"].sum()), "last_update": last["event_time"],
-    }
-
-
-def _task_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (upload_id,) = key
-    frames = [b[["event_id", "status", "message", "has_file", "event_time"]] for b in batches]
-    if state.exists:
-        old = state.get
-        frames.append(pd.DataFrame({
-            "event_id": old[0], "status": old[1], "message": old[2], "has_file": old[3], "event_time": old[4],
-        }))
-    ev = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
-    ev = ev.astype({"message": object})
-    ev["message"] = ev["message"].where(ev["message"].notna(), None)
-    state.update((
-        ev["event_id"].astype("int64").tolist(), ev["status"].tolist(), ev["message"].tolist(),
-        ev["has_file"].astype(bool).tolist(),
-        [t.to_pydatetime() if hasattr(t, "to_pydatetime") else t for t in ev["event_time"]],
-    ))
-    yield pd.DataFrame([_fold_task(upload_id, ev)])
+    for message in messages:
+        reason = message if reason is None or len(reason) < MIN_REASON_LENGTH else f"{reason}, {message}"
+    return reason
+
+
+class TaskState(StatefulProcessor):
+    """Folds an upload's status events; each event is one entry of a map, written once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.events = handle.getMapState("events", _EVENT_KEY, _EVENT)
+        self.latest = handle.getValueState("latest", _LATEST)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        latest = tuple(self.latest.get()) if self.latest.exists() else (None, None, None, 0)
+        for frame in rows:
+            for event_id, status, message, has_file, at in zip(*(frame[c].tolist() for c in ("event_id", "status", "message", "has_file", "at"))):
+                if self.events.containsKey((event_id,)):
+                    continue
+                self.events.updateValue((event_id,), (at, message if isinstance(message, str) else None))
+                files = latest[3] + bool(has_file)
+                newer = latest[0] is None or (at, event_id) > latest[:2]
+                latest = (at, event_id, status, files) if newer else (*latest[:3], files)
+        self.latest.update(latest)
+        said = sorted((event[0], event_key[0], event[1]) for event_key, event in self.events.iterator() if event[1] is not None)
+        yield pd.DataFrame({
+            "upload_id": [key[0]], "status": [latest[2]], "reason": [fold_messages([m for _, _, m in said])],
+            "files_uploaded": [latest[3]], "last_update": [pd.Timestamp(latest[0], unit="us")],
+        })
+
+    def close(self) -> None:
+        pass
 
 
 def task_updates(events: DataFrame) -> DataFrame:
     """Streaming (update mode) current task rows of the uploads each micro-batch touches."""
-    ev = events.select("upload_id", "event_id", "status", "message",
-                       F.col("file_name").isNotNull().alias("has_file"), "event_time")
-    return ev.groupBy("upload_id").applyInPandasWithState(
-        _task_state_fn, TASK_SCHEMA, _EVENT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    at = F.unix_micros(F.to_timestamp_ltz(F.concat(F.col("event_time").cast("string"), F.lit("+00:00"))))
+    ev = events.select("upload_id", "event_id", "status", "message", F.col("file_name").isNotNull().alias("has_file"), at.alias("at"))
+    return ev.groupBy("upload_id").transformWithStateInPandas(TaskState(), TASK_SCHEMA, "Update", "None")
 
 
-def _fold_flow(flow_id: str, snaps: pd.DataFrame) -> dict:
-    snaps = snaps.drop_duplicates("revision").sort_values("revision")
-    prev = object()
-    since, n = None, 0
-    for status, written in zip(snaps["status"], snaps["written_at"]):
-        st = None if status is None or (isinstance(status, float) and pd.isna(status)) else status
-        if n == 0 or st != prev:
-            n += 1
-            since = written
-        prev = st
-    last = snaps.iloc[-1]["status"]
-    last = None if last is None or (isinstance(last, float) and pd.isna(last)) else last
-    return {"flow_id": flow_id, "status": last, "since": since, "n_changes": n}
+def add_snapshots(stretches: list[tuple], snapshots: list[tuple]) -> list[tuple]:
+    """Stretches ``(first, last, status, since)`` of consecutive revisions, in order, after more snapshots.
+
+    ``snapshots`` are ``(revision, status, written_at)``. A revision inside a
+    stretch is a repeated one; one in a gap may join the stretches beside it.
+    """
+    new = {r: (r, r, status, at) for r, status, at in snapshots}
+    known = sorted([*stretches, *new.values()], key=lambda s: (s[0], -s[1]))
+    out: list[tuple] = []
+    for first, last, status, since in known:
+        if out and last <= out[-1][1]:
+            continue
+        if out and out[-1][1] + 1 == first and out[-1][2] == status:
+            out[-1] = (out[-1][0], last, status, out[-1][3])
+        else:
+            out.append((first, last, status, since))
+    return out
 
 
 def _flow_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (flow_id,) = key
-    frames = [b[["revision", "status", "written_at"]] for b in batches]
-    if state.exists:
-        old = state.get
-        frames.append(pd.DataFrame({"revision": old[0], "status": old[1], "written_at": old[2]}))
-    snaps = pd.concat(frames, ignore_index=True).drop_duplicates("revision")
-    snaps = snaps.astype({"status": object})
-    snaps["status"] = snaps["status"].where(snaps["status"].notna(), None)
-    state.update((
-        snaps["revision"].astype("int32").tolist(), snaps["status"].tolist(),
-        [t.to_pydatetime() if hasattr(t, "to_pydatetime") else t for t in snaps["written_at"]],
-    ))
-    yield pd.DataFrame([_fold_flow(flow_id, snaps)])
+    stretches = list(zip(*state.get)) if state.exists else []
+    for batch in batches:
+        statuses = [s if isinstance(s, str) else None for s in batch["status"]]
+        stretches = add_snapshots(stretches, list(zip(batch["revision"].tolist(), statuses, batch["written_at"])))
+    state.update(tuple(list(column) for column in zip(*[(int(f), int(t), s, pd.Timestamp(at).to_pydatetime()) for f, t, s, at in stretches])))
+    # Stretches with a gap between them, but the same status, are no change.
+    changes = [s for i, s in enumerate(stretches) if not i or stretches[i - 1][2] != s[2]]
+    yield pd.DataFrame({"flow_id": [key[0]], "status": [changes[-1][2]], "since": [changes[-1][3]], "n_changes": [len(changes)]})
 
 
 def flow_state_updates(flows: DataFrame) -> DataFrame:
     """Streaming (update mode) current status rows of the flows each micro-batch touches."""
     s = flows.select("flow_id", "revision", "status", "written_at")
     return s.groupBy("flow_id").applyInPandasWithState(
-        _flow_state_fn, FLOW_STATE_SCHEMA, _SNAPSHOT_STATE, "update", GroupStateTimeout.NoTimeout
+        _flow_state_fn, FLOW_STATE_SCHEMA, _STRETCHES, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -162,7 +169,12 @@ def fold_upload_events_stream(spark: SparkSession, tables_dir: str, work_dir: st
     """
     work = work_dir or scratch_folder(spark, "tasks-stream")
     events = table_stream(spark, tables_dir, "upload_events", UPLOAD_EVENTS, files_per_batch)
-    run_keyed(task_updates(events), f"{work}/tasks", f"{work}/checkpoint", "tasks")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        run_keyed(task_updates(events), f"{work}/tasks", f"{work}/checkpoint", "tasks")
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return changelog.current(spark, f"{work}/tasks", TASK_SCHEMA, ["upload_id"])
 
 

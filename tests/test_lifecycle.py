@@ -146,6 +146,39 @@ def test_stopped_jobs_change_nothing_and_can_be_repeated(spark, scratch, monkeyp
     assert contents(store) == expected
 
 
+def test_compacted_store_holds_the_same_rows(spark, scratch):
+    tables = Tables(spark, data_dir("sf0.001"))
+    store, plain = (CatalogueStore(spark, f"{scratch}/{name}", tables) for name in ("compacted", "plain"))
+    for job in (lambda s: L.apply_commit(s, NOW), lambda s: L.apply_delete(s, 20), lambda s: L.apply_expire(s, NOW)):
+        job(plain)
+        job(store)
+        store.compact()
+        assert contents(store) == contents(plain)
+    assert store.catalogue_ids.agg(F.max("id")).first() == plain.catalogue_ids.agg(F.max("id")).first()
+    files = [f for f in store.components.inputFiles() if "/base-" not in f and "/loads/" not in f]
+    assert not [f for f in files if data_dir("sf0.001") in f]  # neither the first tables nor removed rows are read
+
+
+def test_pruned_versions_are_replaced_and_not_needed(spark, scratch):
+    from skyframe.plans import serving as S
+
+    store = _store(spark, scratch)
+    before = {r.id: r for r in store.catalogues.collect()}
+    answers, ids = rows_of(S.request_row_counts(spark, store)), store.components.select("id", "gsm_id").collect()
+    report = {r.catalogue_id: r for r in L.apply_prune(store).collect()}
+    number = lambda v: tuple(map(int, v.split("."))) if v and v.replace(".", "").isdigit() else None
+    used = {r[3] for r in answers if r[3] is not None}
+    assert set(report) == {i for i, c in before.items() if not c.staging}
+    for i, r in report.items():
+        higher = [c for c in before.values() if not c.staging and c.catalogue_name == r.catalogue_name and number(c.version) and number(r.version) and number(c.version) > number(r.version)]
+        assert r.deleted == bool(higher and i not in used) and r.n_rows == sum(c.gsm_id == i for c in ids)
+    gone = {i for i, r in report.items() if r.deleted}
+    assert gone and {c.id for c in store.catalogues.collect()} == set(before) - gone
+    assert {r.id for r in store.components.collect()} == {c.id for c in ids if c.gsm_id not in gone}
+    assert rows_of(S.request_row_counts(spark, store)) == answers
+    assert not L.apply_prune(store).filter("deleted").count()
+
+
 def test_catalogue_ids_are_not_used_again(spark, scratch):
     tables = Tables(spark, data_dir("sf0.001"))
     store = CatalogueStore(spark, f"{scratch}/store", tables, ("upload_events",))

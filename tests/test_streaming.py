@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 
 from conftest import data_dir, rows_of
 from skyframe.plans import serving as S
@@ -59,6 +60,20 @@ def test_flow_state_stream_restarts_and_equals_batch(spark, scratch):
     assert rows_of(final) == rows_of(S.flow_state(spark, src))
 
 
+def test_stretches_of_revisions_in_any_order():
+    """Made-up snapshots, some missing for good, arrive shuffled, repeated and in parts."""
+    rng = random.Random(4)
+    for _ in range(300):
+        snapshots = [(r, rng.choice("ABB"), r * 10) for r in range(1, 15) if rng.random() < 0.8]
+        arrived = snapshots + rng.sample(snapshots, len(snapshots) // 3)
+        rng.shuffle(arrived)
+        cut, stretches = rng.randrange(len(arrived) + 1), []
+        for part in (arrived[:cut], arrived[cut:]):
+            stretches = ST.add_snapshots(stretches, part)
+        whole = [s for i, s in enumerate(snapshots) if not i or (snapshots[i - 1][0] + 1, snapshots[i - 1][1]) != s[:2]]
+        assert [(first, status, since) for first, _, status, since in stretches] == whole
+
+
 def test_serving_twice_serves_nothing_new(spark, scratch):
     src = data_dir("sf0.001")
     first = SS.serve_requests_once(spark, src, work_dir=f"{scratch}/serve")
