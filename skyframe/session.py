@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Removes a query's shuffle files when it ends; otherwise they stay until the driver collects its garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -41,9 +45,14 @@ def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
     Cuts the lineage of a result that several later steps read, computing it
     exactly once (a reliable RDD checkpoint would compute it a second time to
     write it). The table lives in the shared checkpoint folder, so losing an
-    executor loses nothing.
+    executor loses nothing. The shuffle files behind it are of no more use and go.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
