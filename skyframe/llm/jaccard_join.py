@@ -32,7 +32,7 @@ from skyframe.sources.tables import read_table
 WORDS = 5
 PERCENT = 80
 # Shingles of the sets on each side of a comparison; a task holds about 100 bytes for each.
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 21
 # Cost of an index entry that unrelated sets share, against 1 for writing an entry.
 SHARED_ENTRY_COST = 100
 
