@@ -12,7 +12,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,9 @@ class WordEncoder:
         words = list(chain.from_iterable(split))
         if len(self.index) > CACHED_WORDS:
             self.clear()
-        if new := set(words) - self.index.keys():
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0).tolist()
+        if new := {words[i] for i in unknown}:
             marked = [w for w in new if self.marker.encode() in w]
             if plain := list(new.difference(marked)):
                 # One call for all new words, told apart by a special token between them.
@@ -76,7 +78,7 @@ class WordEncoder:
             for word in marked:
                 ids = self._ids(word.decode("utf-8", "replace"))
                 self._remember([word], ids, np.array([len(ids)]))
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            at[unknown] = [self.index[words[i]] for i in unknown]
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         out = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
@@ -186,6 +188,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_place") - 1).select(*pieces.columns, "_rank").drop("_row")
 
     def take_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # tokenising is over, so the words that this worker remembers can go
         keys = (plan[:, 0] << 48) + plan[:, 1]
         for batch in batches:
             rank = batch.column("_rank").to_numpy()
