@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 from skyframe.operators import maintenance as M
-from skyframe.plans import ingest, queries, serving
+from skyframe.operators.sky_model import local_sky_model
+from skyframe.plans import exports, ingest, queries, serving
 from skyframe.sources.tables import Tables
 
 
@@ -25,12 +28,14 @@ def test_batch_jobs_run_without_python_workers(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_flagship_scan_is_pruned(spark):
+def test_flagship_scan_is_pruned(spark, scratch):
+    """On the clustered layout, only the chosen catalogue's folder and the cone's part of the sky are read."""
+    components = exports.write_components(spark, data_dir("sf0.01"), f"{scratch}/components")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    plan = _plan(queries.local_sky_model_report(spark, data_dir("sf0.001")))
+    plan = _plan(local_sky_model(components, Tables(spark, data_dir("sf0.01")).catalogues, exports.FLAGSHIP))
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "In(gsm_id" in plan or "EqualTo(gsm_id" in plan
-    assert "GreaterThanOrEqual(dec_deg" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*gsm_id[^\]]*dynamicpruning", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(dec_deg", plan)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark):
