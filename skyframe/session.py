@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Removes a query's shuffle files when it ends; otherwise they stay until the driver collects its garbage.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows go to Python workers in batches of 10,000, which long texts make large, unless their bytes are bounded too.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -49,10 +51,13 @@ def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, label)
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    settings = {FREE_SHUFFLES: "true", BATCH_BYTES: "4m"}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         df.write.mode("errorifexists").parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
