@@ -6,6 +6,7 @@ white space that ``bytes.split`` uses. Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -47,8 +48,17 @@ def as_bytes(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_binary()), b"")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker process lives on and would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``column``, or one longer row."""
+    release_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -58,6 +68,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def _powers(n: int, base: int) -> np.ndarray:
