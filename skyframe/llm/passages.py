@@ -4,7 +4,8 @@ Words are compared with A-Z lower-cased and white space collapsed. A word is
 repeated if it lies in a run of ``min_words`` words, or in a whole line, that
 occurs earlier, by doc_id and position. Neighbouring repeated words make a
 passage, which is removed if it has enough words, so short lines that many texts
-share by chance stay.
+share by chance stay. Where a text goes on repeating itself, copies overlap the run
+that they repeat; that run stays whole.
 
 Hashing the run at every word would take more room than the texts. Each run is
 therefore named by the least hash among its shorter shingles, its anchor, and
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ MIN_PIECE_WORDS = 5
 UNITS = "digest long, anchor long, doc_id long, doc_key long, start int, n_words int"
 REMOVED = "array<struct<start:bigint,end:bigint,first_doc_id:bigint>>"
 WORD = re.compile(f"[^{SPACES.decode()}]+")
+LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def find_lines(column: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +151,23 @@ def join_ranges(repeated: list[dict], min_words: int) -> list[tuple[int, int, in
     return [p for p in passages if p[1] - p[0] >= min_words]
 
 
+def skip_first(words: list[str], first: int, stop: int, min_words: int) -> int:
+    """Where a passage begins once the runs that it repeats itself are left whole.
+
+    If the run at ``first`` began a few words earlier too, the text goes round in a
+    loop there, and the runs before ``first``, which reach into the passage, are
+    the first of their kind.
+    """
+    run = words[first : first + min_words]
+    period = next((d for d in range(1, min(min_words, first + 1)) if words[first - d : first - d + min_words] == run), 0)
+    if not period:
+        return first
+    end = first + min_words
+    while end < min(stop, first + min_words + period) and words[end] == words[end - period]:
+        end += 1
+    return min(first + min_words - 1, end - period)
+
+
 def leave_pieces(text: str, words: list[tuple[int, int]], first: int, stop: int, min_words: int) -> tuple[int, int]:
     """The passage without a few words of a partly repeated line at either end, if it has enough words without them."""
     broken = [i == 0 or i == len(words) or "\n" in text[words[i - 1][1] : words[i][0]] for i in range(first, stop + 1)]
@@ -167,8 +187,12 @@ def cut_passages(text: str, repeated: list[dict], min_words: int) -> tuple[str,
     """
     passages = join_ranges(repeated, min_words)
     words = [m.span() for m in WORD.finditer(text)] if passages else []
+    lowered = [text[a:b].translate(LOWER) for a, b in words]
     kept, removed, at = [], [], 0
     for first, stop, first_doc_id in passages:
+        first = skip_first(lowered, first, stop, min_words)
+        if stop - first < min_words:
+            continue
         first, stop = leave_pieces(text, words, first, stop, min_words)
         start, end = words[first][0], words[stop - 1][1]
         line = text.rfind("\n", 0, start) + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -42,15 +43,22 @@ def test_documents_keep_their_columns(spark):
 
 
 def brute_force(texts: list[str], min_words: int) -> list[list[str]]:
-    """The words left of each one-line text if every run of words that occurs earlier is cut."""
-    seen, left = set(), []
-    for words in map(str.split, texts):
-        cut = set()
+    """The words left of each one-line text if every run of words that occurs earlier is cut.
+
+    A run that its own copies overlap stays whole, and shorter rests of a passage stay too.
+    """
+    seen, left = {}, []
+    for text, words in enumerate(map(str.split, texts)):
+        cut, whole = set(), set()
         for i in range(len(words) - min_words + 1):
-            run = tuple(words[i : i + min_words])
-            cut |= set(range(i, i + min_words)) if run in seen else set()
-            seen.add(run)
-        left.append([w for i, w in enumerate(words) if i not in cut])
+            first_text, first = seen.setdefault(tuple(words[i : i + min_words]), (text, i))
+            if (first_text, first) != (text, i):
+                cut |= set(range(i, i + min_words))
+                if first_text == text and i - first < min_words:
+                    whole |= set(range(first, first + min_words))
+        marks = "".join("x" if i in cut - whole else "." for i in range(len(words)))
+        gone = {i for m in re.finditer("x+", marks) if len(m[0]) >= min_words for i in range(*m.span())}
+        left.append([w for i, w in enumerate(words) if i not in gone])
     return left
 
 
@@ -63,10 +71,13 @@ def test_passages_inside_lines(spark):
         source, n = rng.choice(texts).split(), rng.randrange(45, 121)
         at = rng.randrange(max(len(source) - n, 1))
         texts.append(" ".join([*fresh(rng.randrange(40)), *source[at : at + n], *fresh(rng.randrange(40))]))
+    loop = fresh(30)
+    texts += [" ".join([*fresh(5), *loop * 6, *fresh(5)]), " ".join([*loop[:20], *loop * 4]), " ".join(fresh(45) * 4)]
     texts += ["ha " * 200, " ".join(["x", *["a", "b", "c"] * 17, "a", "b"]), "ho ha " * 90 + "ha " * 70]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     rows = {r["row"].doc_id: r.text.split() for r in remove_repeated_passages(docs).collect()}
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, 50)
+    assert rows[texts.index("ha " * 200)] == ["ha"] * 50
 
 
 def test_cut_lines_keep_their_breaks(spark):
