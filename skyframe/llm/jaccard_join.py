@@ -9,8 +9,8 @@ depends on the set size only and is chosen by cost.
 
 Sets that share an index entry form groups, which are compared exactly. Groups
 are handled in blocks of bounded size, and each block reports only as many links
-as are needed to connect what belongs together, so a large group of near copies
-gives no flood of pairs.
+as are needed to connect what belongs together, and the number of all links, so a
+large group of near copies gives no flood of pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -158,12 +159,24 @@ def candidate_links(docs: DataFrame, k: int, percent: int) -> DataFrame:
     return entries.select(F.col("node").alias("a"), hub.alias("b")).where("a <> b").distinct()
 
 
-def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Positions in ``sets`` of similar sets, as few pairs as connect them all.
+class Member(NamedTuple):
+    """How a set takes part in a comparison: two sets can meet in several, but are counted as linked in one."""
+
+    meeting: int
+    copies: int  # documents with this set
+    block: int
+    at_home: bool  # the block is compared with itself
+    own_band: bool  # the comparison is that of the set's own band, not of the band below
+
+
+def links_between(sets: list[np.ndarray], members: list[Member], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Similar sets of the same meeting: positions of as few pairs as connect them all, and each set's number of linked documents.
 
     A similar set shares one of the rarest elements of the other, so only those
     are looked up; the sets found are then intersected in full.
     """
+    meeting, copies, block, at_home, own_band = np.array(members, np.int64).T
+    n_links = np.zeros(len(sets), np.int64)
     sizes = np.array([len(s) for s in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     frequency = np.bincount(flat)
@@ -183,7 +196,7 @@ def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         if not found:
             continue
         near = np.unique(np.concatenate(found))
-        near = near[near < i]
+        near = near[(near < i) & (meeting[near] == meeting[i])]
         near = near[(100 * sizes[near] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[near])]
         if not len(near):
             continue
@@ -193,15 +206,20 @@ def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         common = np.add.reduceat(marked[members].astype(np.int64), ends - sizes[near])
         marked[mine] = False
         near = near[100 * common >= percent * (sizes[i] + sizes[near] - common)]
+        counted = near[(own_band[near] | own_band[i] > 0) & ((block[near] != block[i]) | (at_home[i] > 0))]
+        n_links[counted] += copies[i]
+        n_links[i] += copies[counted].sum()
         for other in np.unique(group[near]):
             links.append((i, int(near[group[near] == other][0])))
             group[group == other] = i
-    return links
+    return links, n_links
 
 
 def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
     """Similar pairs of nodes, enough to connect all that are linked; only nodes of one group are compared.
 
+    Further rows without ``b`` add up to the number ``n`` of documents that node ``a`` links to, its own left out.
+
     Similar sets are in the same or in neighbouring bands of size, so a group is
     compared band by band, each with the next. What has more than ``BLOCK_SHINGLES``
     elements is cut into blocks, and every two blocks meet in a task.
@@ -213,34 +231,41 @@ def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, pe
     spaces = spaces.where("n > 1 and own_band").select("component", "space", F.ceil(F.col("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
     members = members.join(spaces, ["component", "space"]).withColumn("own", own).select(
-        "doc_id", "component", "space", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+        "doc_id", "node", "copies", "component", "space", "own", (F.col("band") == F.col("space")).alias("own_band"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
     )
     meeting = F.xxhash64("component", "space", F.least("own", "other"), F.greatest("own", "other"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id", meeting.alias("meeting")), "doc_id")
+    members = members.select("doc_id", "node", meeting.alias("meeting"), "copies", F.col("own").alias("block"), (F.col("own") == F.col("other")).alias("at_home"), "own_band")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: dict[int, np.ndarray] = {}
+        sets: dict[tuple[int, int], tuple[np.ndarray, Member]] = {}
         last, held = None, 0
 
         def links() -> pa.RecordBatch:
-            keys = np.array(list(sets), np.uint64).view(np.int64)
-            pairs = np.array(links_between(list(sets.values()), percent), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(keys[pairs[:, 0]]), pa.array(keys[pairs[:, 1]])], ["a", "b"])
+            keys = np.array([node for _, node in sets], np.int64)
+            pairs, n_links = links_between(*map(list, zip(*sets.values())), percent)
+            pairs, linked = np.array(pairs, np.int64).reshape(-1, 2), np.flatnonzero(n_links)
+            a, b = np.append(keys[pairs[:, 0]], keys[linked]), np.append(keys[pairs[:, 1]], keys[linked])
+            counts = np.append(np.zeros(len(pairs), np.int64), n_links[linked])
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, mask=counts > 0), pa.array(counts)], ["a", "b", "n"])
 
         for batch in slices(batches, "text"):
-            meetings = batch.column("meeting").to_numpy()
+            meetings, nodes_here = batch.column("meeting").to_numpy(), batch.column("node").to_numpy()
+            members_here = list(map(Member._make, zip(*[batch.column(c).to_pylist() for c in Member._fields])))
             for row, elements in shingle_sets(batch.column("text"), k):
+                if set_key(elements).view(np.int64) != nodes_here[row]:
+                    continue  # another text with the same doc_id
                 # Small groups are compared together: sets of different groups share little.
                 if meetings[row] != last and held >= BLOCK_SHINGLES // 8:
                     yield links()
                     sets.clear()
                     held = 0
                 last, held = meetings[row], held + len(elements)
-                sets[int(set_key(elements))] = elements
+                sets[int(meetings[row]), int(nodes_here[row])] = elements, members_here[row]
         if sets:
             yield links()
 
-    return texts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+    return texts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long, n long")
 
 
 def similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -248,22 +273,27 @@ def similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -
 
     A document's set holds its distinct runs of ``k`` words, A-Z lower-cased;
     one with fewer words has its whole word sequence as single element. Returns
-    ``doc_id, n_shingles, component_id`` for every row: the size of the set and
-    the smallest doc_id that links lead to, its own included. Null, empty and
+    ``doc_id, n_shingles, component_id, n_links`` for every row: the size of the set,
+    the smallest doc_id that links lead to, its own included, and the number of
+    other rows whose sets are equal or similar to this one's. Null, empty and
     blank texts have size 0 and link with nothing. Repeated rows get equal
     results. A row without doc_id gets the component of equal or similar texts,
     and null if there is none. An empty table gives no rows; columns other than
     ``doc_id`` and ``text`` are not used.
     """
     sets = materialise(describe_sets(docs, k), "sets")
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"))
     groups = materialise(connected_components(candidate_links(docs, k, percent)), "groups")
-    linked = connected_components(exact_links(docs, nodes, groups, k, percent))
-    labelled = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = materialise(exact_links(docs, nodes, groups, k, percent), "similar")
+    linked = connected_components(links.where("b is not null").select("a", "b"))
+    counts = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    labelled = nodes.join(linked, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = labelled.withColumn("n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = labelled.join(smallest, "component").select("node", "component_id")
+    labels = labelled.join(smallest, "component").select("node", "component_id", "n_links")
     return sets.join(labels, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
