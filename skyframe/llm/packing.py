@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyframe.llm.text import as_bytes, slices
+from skyframe.llm.text import as_bytes, release_memory, slices
 from skyframe.session import materialise
 from skyframe.sources.tables import read_table
 
@@ -189,6 +189,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def take_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_encoder.cache_clear()  # tokenising is over, so the words that this worker remembers can go
+        release_memory()
         keys = (plan[:, 0] << 48) + plan[:, 1]
         for batch in batches:
             rank = batch.column("_rank").to_numpy()
