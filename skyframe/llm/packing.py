@@ -170,36 +170,38 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     gapless from 0. The pieces are written once, so that ranks stay the same if
     an executor is lost. Columns with these two names are replaced.
     """
-    spark = pieces.sparkSession
-    pieces = materialise(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    fields = pieces.schema.fields
+    # The caller's columns travel as one, so that their names can't clash with those used here.
+    pieces = materialise(pieces.select(F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("row")), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
     plan = np.array(sorted(plan_sequences(counts, capacity)), np.int64).reshape(-1, 5)
 
     # Ranks within a length: numbered within groups of bounded size, after the pieces of the groups before.
     groups = max(1, sum(counts.values()) // RANKED_TOGETHER)
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
+    keyed = pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
     before = (
-        keyed.groupBy("length", "_group").count()
-        .withColumn("_before", F.sum("count").over(Window.partitionBy("length").orderBy("_group")) - F.col("count"))
+        keyed.groupBy("length", "group").count()
+        .withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count"))
         .drop("count")
     )
-    place = F.row_number().over(Window.partitionBy("length", "_group").orderBy("_row"))
-    ranked = keyed.withColumn("_place", place).join(before, ["length", "_group"])
-    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_place") - 1).select(*pieces.columns, "_rank").drop("_row")
+    place = F.row_number().over(Window.partitionBy("length", "group").orderBy("row"))
+    ranked = keyed.withColumn("place", place).join(before, ["length", "group"])
+    ranked = ranked.select("piece", "length", (F.col("before") + F.col("place") - 1).alias("rank"))
 
     def take_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_encoder.cache_clear()  # tokenising is over, so the words that this worker remembers can go
         release_memory()
         keys = (plan[:, 0] << 48) + plan[:, 1]
         for batch in batches:
-            rank = batch.column("_rank").to_numpy()
+            rank = batch.column("rank").to_numpy()
             slot = plan[np.searchsorted(keys, (batch.column("length").to_numpy() << 48) + rank, "right") - 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(slot[:, 3] + rank - slot[:, 1]), pa.array(slot[:, 4])],
-                [*batch.schema.names[:-1], "sequence_id", "offset"],
+                [*batch.column("piece").flatten(), pa.array(slot[:, 3] + rank - slot[:, 1]), pa.array(slot[:, 4])],
+                schema.names,
             )
 
-    schema = T.StructType([*ranked.schema.fields[:-1], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    schema = T.StructType([*fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return ranked.mapInArrow(take_slots, schema) if len(plan) else spark.createDataFrame([], schema)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -27,3 +28,18 @@ def test_stages(spark):
     for doc in kept[:50]:
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in rows if r.doc_id == doc.doc_id), "<u4").tolist()
         assert ids == tokenizer.encode(doc.text, add_special_tokens=False).ids + [0]
+
+
+def test_odd_documents_pass_every_stage(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60)
+    null = [F.lit(None).cast(f.dataType).alias(f.name) for f in docs.schema]
+    clashing = ["row", "node", "removed", "dropped_id", "component"]
+    docs = docs.union(docs).union(docs.limit(3).select(*null)).withColumns({name: F.lit("mine") for name in clashing})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, folder)
+        assert left.schema.names == docs.columns
+        assert all(r[name] == "mine" for r in left.collect() for name in clashing)
+        assert stage(spark, docs.where(F.lit(False)), folder).count() == 0
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder).groupBy("doc_id").count()
+    assert packed.count() == docs.select("doc_id").distinct().count()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +53,33 @@ def test_plan_gives_each_piece_one_slot():
         assert sorted(ranks) == list(range(n))
 
 
+def best_fit(lengths: list[int], capacity: int) -> int:
+    """Number of sequences if each piece, longest first, goes where the least room is left."""
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= n]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else capacity) - n)
+    return len(rooms)
+
+
+def test_plan_needs_no_more_sequences_than_single_pieces():
+    rng = random.Random(3)
+    for _ in range(40):
+        lengths = [min(100, 1 + int(rng.expovariate(1 / rng.choice([5, 30, 60])))) for _ in range(300)]
+        plan = plan_sequences(Counter(lengths), 100)
+        assert max(first + n for _, _, n, first, _ in plan) <= best_fit(lengths, 100) + 1
+
+
+def test_columns_keep_their_values_whatever_their_names(spark):
+    names = ["length", "row", "group", "place", "before", "rank", "piece", "_row"]
+    values = [(5, *range(i, i + 7)) for i in range(20)]
+    packed = pack(spark.createDataFrame(values, names), capacity=10)
+    assert packed.columns == [*names, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:-2] for r in packed.collect()) == values
+
+
 def test_empty_table(spark):
     pieces = tokenise(documents(spark).where(F.lit(False)), word_tokenizer())
     assert pack(pieces).columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
