@@ -51,13 +51,12 @@ def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, label)
-    settings = {FREE_SHUFFLES: "true", BATCH_BYTES: "4m"}
-    before = {key: spark.conf.get(key, None) for key in settings}
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")  # stays, since results that the caller writes need it too
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         df.write.mode("errorifexists").parquet(path)
     finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
