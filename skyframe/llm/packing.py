@@ -8,14 +8,17 @@ length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,64 +29,96 @@ from skyframe.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-# Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+# Words, and parts of words, that a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+# White space beyond ASCII, and blocks of characters whose classes differ between versions of Unicode.
+UNCOMMON = r"[\x1c-\x1f\x85\xa0\u0530-\u1dff\u2000-\u200a\u2028\u2029\u202f\u205f\u2070-\u20ff\u3000\ua4d0-\uabff\ud7a4-\U0010ffff]"
 # Pieces that are ranked together.
 RANKED_TOGETHER = 500_000
 
 
+class Remembered:
+    """Token ids of keys seen so far; ``encode`` gives ``keys, ids, sizes`` for a list of new ones, in any order."""
+
+    def __init__(self, encode: Callable[[list], tuple[list, np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict = {}
+        self.found = np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def ids(self, keys: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``keys`` one after the other, and how many each has."""
+        if len(self.index) > REMEMBERED:
+            self.clear()
+        at = np.fromiter(map(self.index.get, keys, repeat(-1)), np.int64, len(keys))
+        unknown = np.flatnonzero(at < 0).tolist()
+        if unknown:
+            new, ids, sizes = self.encode(list({keys[i] for i in unknown}))
+            self.index.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+            self.starts = np.append(self.starts, len(self.found) + np.cumsum(sizes) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.found = np.append(self.found, ids)
+            at[unknown] = [self.index[keys[i]] for i in unknown]
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        return self.found[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct word once, and each distinct part of words once.
 
-    Holds for tokenizers that never join text across ASCII white space and drop it.
+    Holds for tokenizers that drop white space, split the rest by a pattern and
+    mark the last token of every part with a suffix.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        config = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.mark = max(self.tokenizer.get_added_tokens_decoder())
-        self.marker = self.tokenizer.id_to_token(self.mark)
-        self.clear()
-
-    def clear(self) -> None:
-        # No word is empty, so the empty word stands for the end of a document.
-        self.index = {b"": 0}
-        self.ids = np.array([END_ID], np.uint32)
-        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, ids)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = re.compile("|".join([UNCOMMON, *special]))
+        self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
+        # Takes parts that are normalised and split already.
+        self.part_tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.part_tokenizer.normalizer = normalizers.Sequence([])
+        self.part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = config["model"]["end_of_word_suffix"]
+        self.is_last = np.array([self.tokenizer.id_to_token(i).endswith(suffix) for i in range(self.tokenizer.get_vocab_size())])
+        self.parts, self.words = Remembered(self.encode_parts), Remembered(self.encode_words)
+
+    def encode_parts(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        parts = [part for part in parts if part != " "]
+        ids = np.array(self.part_tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+        # The space stands for the end of a word and has no ids.
+        return [*parts, " "], ids, np.append(np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1), 0)
+
+    def encode_words(self, words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        text = b" ".join(words)
+        whole = []  # words that the pattern may split otherwise than the tokenizer does
+        if self.unusual.search(text.decode("utf-8", "replace")):
+            whole = [w for w in words if self.unusual.search(w.decode("utf-8", "replace"))]
+            words = list(set(words).difference(whole))
+            text = b" ".join(words)
+        parts = self.pattern.findall(self.tokenizer.normalizer.normalize_str(text.decode("utf-8", "replace")) + " ") if words else []
+        ids, sizes = self.parts.ids(parts)
+        word_ends = np.cumsum(sizes)[[i for i, part in enumerate(parts) if part == " "]]
+        texts = [w.decode("utf-8", "replace") for w in whole]
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.append(ids, np.array([*chain.from_iterable(alone)], np.uint32))
+        return [*words, *whole], ids, np.append(np.diff(word_ends, prepend=0), [len(a) for a in alone]).astype(np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each text closed by the end id, and the number of ids of each text."""
-        split = [[*text.split(), b""] for text in texts]
-        words = list(chain.from_iterable(split))
-        if len(self.index) > CACHED_WORDS:
-            self.clear()
-        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(at < 0).tolist()
-        if new := {words[i] for i in unknown}:
-            marked = [w for w in new if self.marker.encode() in w]
-            if plain := list(new.difference(marked)):
-                # One call for all new words, told apart by a special token between them.
-                ids = self._ids(self.marker.join([w.decode("utf-8", "replace") for w in plain]))
-                self._remember(plain, ids[ids != self.mark], np.diff(np.flatnonzero(np.append(ids, self.mark) == self.mark), prepend=-1) - 1)
-            for word in marked:
-                ids = self._ids(word.decode("utf-8", "replace"))
-                self._remember([word], ids, np.array([len(ids)]))
-            at[unknown] = [self.index[words[i]] for i in unknown]
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        out = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
-        last_words = np.cumsum([len(s) for s in split]) - 1
-        return out, np.diff(ends[last_words], prepend=0)
+        split = [text.split() for text in texts]
+        ids, sizes = self.words.ids(list(chain.from_iterable(split)))
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum([len(s) for s in split])]
+        return np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(maxsize=1)

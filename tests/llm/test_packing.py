@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyframe.llm.packing import pack, plan_sequences, tokenise, word_tokenizer
+from skyframe.llm.packing import pack, plan_sequences, tokenise, word_encoder, word_tokenizer
 
 # Made-up texts: null, empty, white space only, special-token strings, combining marks, long and repeated rows.
 TEXTS = [None, "", " \n\t", "The cat, the CAT's hat.", "a<|endoftext|>b <|ENDOFTEXT|>", "Été  x y \x1cz 12 3",
@@ -31,6 +32,16 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(r.length == 512 for r in mine[:-1]) and sum(r.length for r in mine) == len(ids)
 
 
+def test_characters_of_all_kinds_give_the_tokenizers_ids():
+    encoder, tokenizer = word_encoder(Path(word_tokenizer()).read_text("utf-8")), Tokenizer.from_file(word_tokenizer())
+    codes = [c for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{chr(c)}B {chr(c)}1'{chr(c)}" for c in codes[i : i + 100]) for i in range(0, len(codes), 100)]
+    for part in (texts[::2], texts[1::2], texts[:50]):  # later calls meet words and parts that are remembered
+        ids, sizes = encoder.encode([text.encode() for text in part])
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in part]
+        assert [ids.tolist() for ids in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_sequences_are_gapless_and_few(spark):
     lengths = [64, 64, 1, 63, 40, 20, 4, 33, 31, 32, 32, 50, 14, 64] * 30
     pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long").repartition(5)
