@@ -116,8 +116,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
     """
     usable = quantise(vectors.where("vec_id is not null"))
     index = materialise(build_index(usable), "slices")
-    shards = max(1, index.count())
-    index = index.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
+    blocks = max(1, index.count())
+    tasks = 2 * vectors.sparkSession.sparkContext.defaultParallelism
+    # Few blocks are copied, so that all cores have work; each copy takes a part of the queries.
+    copies = -(-tasks // blocks)
+
+    def numbers(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+
+    index = index.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks))).withColumn("copy", numbers(copies))
 
     def together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,10 +134,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFram
                 yield pa.RecordBatch.from_pydict({"query_ids": [part.column("vec_id").to_numpy().tobytes()], "queries": [values.tobytes()]})
 
     queries = quantise(vectors.where("vec_id is not null").where(is_query)).distinct().mapInArrow(together, "query_ids binary, queries binary")
-    # Every group of queries visits every block of the index.
-    visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))).join(index, "shard")
-    # Visits are few small rows with much work each, so they are dealt out to all cores.
-    visits = visits.repartition(max(shards, 2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    queries = queries.withColumn("copy", F.pmod(F.xxhash64("query_ids"), F.lit(copies))).withColumn("block", numbers(blocks))
+    # Every group of queries visits every block of the index. Together the visits are much larger than the
+    # queries, from which Spark guesses their size, so they must not be broadcast.
+    place = max(blocks, tasks), "block", "copy"
+    visits = queries.repartition(*place).hint("merge").join(index.repartition(*place), ["block", "copy"]).drop("block", "copy")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,3 +30,10 @@ def test_equals_brute_force(spark):
         found = topk_search.top_k(vectors, F.col("vec_id") % 5 == 0, k)
         assert {tuple(r) for r in found.collect()} == brute_force(rows, k)
     assert topk_search.top_k(vectors.where(F.lit(False)), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_visits_are_not_broadcast(spark):
+    """Each group of queries stands once for every block of the index, which Spark's estimates leave out."""
+    vectors = spark.createDataFrame([(i, [i * 0.5, 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    found = topk_search.top_k(vectors, F.col("vec_id") % 5 == 0, 1)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
