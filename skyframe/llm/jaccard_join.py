@@ -7,7 +7,9 @@ indexes the subset with each one element left out, which tolerates one
 difference there and so saves a segment. How many segments get which treatment
 depends on the set size only and is chosen by cost.
 
-Sets that share an index entry form groups, which are compared exactly. Groups
+Sets that share an index entry form groups, which are compared exactly. In many
+documents, entries shared by chance would connect most sets to one group; so large
+groups are first split by short sketches, which tell most unlike sets apart. Groups
 are handled in blocks of bounded size, and each block reports only as many links
 as are needed to connect what belongs together, and the number of all links, so a
 large group of near copies gives no flood of pairs.
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.components import connected_components
@@ -34,6 +36,8 @@ WORDS = 5
 PERCENT = 80
 # Shingles of the sets on each side of a comparison; a task holds about 100 bytes for each.
 BLOCK_SHINGLES = 1 << 21
+# Sets compared at once by their sketches, which takes time with the square of their number.
+SKETCHED_SETS = 1 << 14
 # Cost of an index entry that unrelated sets share, against 1 for writing an entry.
 SHARED_ENTRY_COST = 100
 
@@ -122,11 +126,11 @@ def describe_sets(docs: DataFrame, k: int) -> DataFrame:
 
 
 def candidate_links(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Pairs of nodes that connect all sets sharing an index entry.
+    """Pairs of nodes that connect all sets sharing an index entry: each with the entry's hub.
 
     Within a slice of the input, sets with the same entry are linked to one of
-    them at once and only that one is indexed, so a frequent entry is shuffled
-    once per slice, not once per set.
+    them at once (``nearby``) and only that one is indexed, so a frequent entry is
+    shuffled once per slice, not once per set. Those reach the hub in two steps.
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +160,96 @@ def candidate_links(docs: DataFrame, k: int, percent: int) -> DataFrame:
 
     entries = docs.select("text").mapInArrow(index, "entry long, node long, hub long")
     hub = F.coalesce("hub", F.expr("min(node) over (partition by entry)"))
-    return entries.select(F.col("node").alias("a"), hub.alias("b")).where("a <> b").distinct()
+    return entries.select(F.col("node").alias("a"), hub.alias("b"), F.col("hub").isNotNull().alias("nearby")).where("a <> b").distinct()
+
+
+def size_spaces(percent: int) -> tuple[Column, Column]:
+    """The band of ``n_shingles``, and the spaces in which such a set meets similar ones: its band and the one below."""
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent)))
+    return band, F.array(band, band - 1)
+
+
+def sketch(elements: np.ndarray, space: int, percent: int) -> np.ndarray:
+    """Numbers of elements by ranges of their hashes, at most 255 each.
+
+    Two sets differ in at least as many elements as their sketches do in sum.
+    There are enough ranges for those of unrelated sets to differ about twice as
+    much as similar sets may.
+    """
+    largest = (100.1 / percent) ** (space + 2)
+    width = 16 + math.ceil(math.pi * largest * (2 * (100 - percent) / (100 + percent)) ** 2)
+    return np.minimum(np.bincount((mix(elements) % np.uint64(width)).astype(np.int64), minlength=width), 255).astype(np.uint8)
+
+
+def sketched_links(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of as few pairs as connect all sets that may be similar by their sketches."""
+    left = np.arange(len(sizes))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            differences = np.abs(sketches[left].astype(np.int16) - sketches[i]).sum(1, dtype=np.int64)
+            near = (100 + percent) * differences <= (100 - percent) * (sizes[left] + sizes[i])
+            yield from ((i, j) for j in left[near])
+            reached.extend(left[near])
+            left = left[~near]
+
+
+def split_large_groups(docs: DataFrame, nodes: DataFrame, links: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
+    """``groups`` with those of more than ``BLOCK_SHINGLES`` elements split, so that similar sets stay together.
+
+    Sets with a common entry are all linked to its hub. So it is enough to compare
+    the sets around each hub, and their sketches are short. Where there are more than
+    ``SKETCHED_SETS`` around a hub, they stay together.
+    """
+    sizes = groups.join(nodes, "node").groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    large = materialise(sizes.where(F.col("size") > BLOCK_SHINGLES).select("component"), "large-groups")
+    if large.isEmpty():
+        return groups
+    band, spaces = size_spaces(percent)
+    members = materialise(groups.join(large, "component", "left_semi").join(nodes, "node").select("node", "doc_id", "n_shingles", band.alias("band"), spaces.alias("spaces")), "large-group-sets")
+    links = links.join(members.select(F.col("node").alias("a")), "a", "left_semi")
+    onward = links.where("not nearby").select(F.col("a").alias("b"), F.col("b").alias("hub"))
+    around = links.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(links.where("nearby").join(onward, "b").select("a", "hub"))
+    around = around.union(around.select("hub", "hub")).distinct()
+    around = around.join(members.select("node", "band", F.explode("spaces").alias("space")), "node")
+    counts = around.groupBy("hub", "space").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("band") == F.col("space")).alias("own_band"))
+    around = materialise(around.join(counts.where("n > 1 and own_band"), ["hub", "space"]).select("node", "hub", "space", "n"), "sets-around-hubs")
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            keys, spaces_here, found = batch.column("node").to_numpy(), batch.column("spaces").to_pylist(), []
+            for row, elements in shingle_sets(batch.column("text"), k):
+                if set_key(elements).view(np.int64) == keys[row]:  # else another text with the same doc_id
+                    found += [(keys[row], space, len(elements), sketch(elements, space, percent).tobytes()) for space in spaces_here[row]]
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), ["node", "space", "size", "sketch"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
+
+        def linked() -> pa.RecordBatch:
+            keys, set_sizes, sketches = zip(*held)
+            table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(held), -1)
+            pairs = np.array(list(sketched_links(table, np.array(set_sizes), percent)), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.int64)[side]) for side in pairs.T], ["a", "b"])
+
+        for batch in batches:
+            for hub, space, *member in zip(*[batch.column(c).to_pylist() for c in ("hub", "space", "node", "size", "sketch")]):
+                if (hub, space) != last and held:
+                    yield linked()
+                    held.clear()
+                last = hub, space
+                held.append(member)
+        if held:
+            yield linked()
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").select("text", "node", "spaces")
+    sketches = texts.mapInArrow(describe, "node long, space long, size long, sketch binary").dropDuplicates(["node", "space"])
+    meeting = around.where(F.col("n") <= SKETCHED_SETS).join(sketches, ["node", "space"]).select("hub", "space", "node", "size", "sketch")
+    similar = meeting.repartition("hub", "space").sortWithinPartitions("hub", "space").mapInArrow(compare, "a long, b long")
+    together = around.where(F.col("n") > SKETCHED_SETS).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return groups.join(large, "component", "left_anti").select("node", "component").union(connected_components(similar.union(together)))
 
 
 class Member(NamedTuple):
@@ -224,8 +317,8 @@ def exact_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, pe
     compared band by band, each with the next. What has more than ``BLOCK_SHINGLES``
     elements is cut into blocks, and every two blocks meet in a task.
     """
-    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.1 / percent))).cast("int")
-    members = groups.join(nodes, "node").withColumn("band", band).withColumn("space", F.explode(F.array("band", F.col("band") - 1)))
+    band, spaces = size_spaces(percent)
+    members = groups.join(nodes, "node").withColumn("band", band).withColumn("space", F.explode(spaces))
     # Without a set of the space's own band, the sets of the next band meet in their own space.
     spaces = members.groupBy("component", "space").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), F.max(F.col("band") == F.col("space")).alias("own_band"))
     spaces = spaces.where("n > 1 and own_band").select("component", "space", F.ceil(F.col("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
@@ -283,7 +376,9 @@ def similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -
     """
     sets = materialise(describe_sets(docs, k), "sets")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"))
-    groups = materialise(connected_components(candidate_links(docs, k, percent)), "groups")
+    candidates = materialise(candidate_links(docs, k, percent), "candidates")
+    groups = materialise(connected_components(candidates.select("a", "b")), "groups")
+    groups = materialise(split_large_groups(docs, nodes, candidates, groups, k, percent), "split-groups")
     links = materialise(exact_links(docs, nodes, groups, k, percent), "similar")
     linked = connected_components(links.where("b is not null").select("a", "b"))
     counts = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
