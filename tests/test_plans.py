@@ -50,3 +50,9 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_pairs_are_marked_without_a_second_join(spark):
+    """Pairs can be thousands for each request, so nothing may shuffle them again."""
+    plan = _plan(serving.cone_join_hot_field(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"\w+Join\b", plan)) == 1
