@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from skyframe.functions.sphere import ra_cells_touched, ra_intervals
+from skyframe.operators import cone
 from skyframe.operators.cone import cone_filter, cone_join
 
 
@@ -116,3 +117,19 @@ def test_small_cones_touch_few_cells(spark):
         for name, ra, dec, r in [("small", 100.0, 0.0, 1.0), ("seam", 0.0, 0.0, 1.0), ("pole", 10.0, 89.5, 1.0), ("wide", 10.0, 0.0, 60.0)]
     ]).first()
     assert (row.small, row.seam, row.pole) == (1, 2, 24) and 8 <= row.wide <= 10
+
+
+def test_crowded_cells_are_dealt_out_in_parts(spark, monkeypatch):
+    """The components of a cell with many pairs get several join keys, and each pair is still found once."""
+    comps = spark.createDataFrame([(i, 1, 10.0 + i / 100, 20.0) for i in range(50)] + [(50, 1, 100.0, 20.0)], "id long, gsm_id long, ra_deg double, dec_deg double")
+    req_df = spark.range(20).selectExpr("id AS pos", "1L AS catalogue_id", "10D AS ra_deg", "20D AS dec_deg", "180D AS fov_deg")
+    monkeypatch.setattr(cone, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(cone, "PART_PAIRS", 100)
+    parts = []
+    monkeypatch.setattr(cone, "_in_parts", lambda *sides, deal=cone._in_parts: parts.append(deal(*sides)) or parts[-1])
+    found = sorted((r.req_pos, r.id) for r in cone_join(req_df, comps).collect())
+    assert found == [(pos, i) for pos in range(20) for i in range(51)]
+    components, requests = parts[0]
+    assert {r._part for r in components.where("id < 50").collect()} == set(range(10))
+    assert {r._part for r in components.where("id = 50").collect()} == {0}
+    assert requests.where("req_zone = 110 and req_cell = 0").count() == 200

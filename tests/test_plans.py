@@ -56,3 +56,8 @@ def test_pairs_are_marked_without_a_second_join(spark):
     """Pairs can be thousands for each request, so nothing may shuffle them again."""
     plan = _plan(serving.cone_join_hot_field(spark, data_dir("sf0.001")))
     assert len(re.findall(r"\w+Join\b", plan)) == 1
+
+
+def test_filters_are_compiled_into_the_cone_join(spark):
+    """Spark interprets lambdas, and with one in its condition the whole join, pair by pair."""
+    assert "lambda" not in _plan(serving.cone_join(spark, data_dir("sf0.01")))
