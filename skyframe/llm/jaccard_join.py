@@ -129,8 +129,9 @@ def candidate_links(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Pairs of nodes that connect all sets sharing an index entry: each with the entry's hub.
 
     Within a slice of the input, sets with the same entry are linked to one of
-    them at once (``nearby``) and only that one is indexed, so a frequent entry is
-    shuffled once per slice, not once per set. Those reach the hub in two steps.
+    them at once (``nearby``) and only that one is indexed, so a frequent entry
+    doesn't bring all its sets together. Those reach the hub in two steps, by the
+    ``entries`` that both links have.
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,20 +148,27 @@ def candidate_links(docs: DataFrame, k: int, percent: int) -> DataFrame:
             first = np.append(True, entry[1:] != entry[:-1])
             hub = node[first][np.cumsum(first) - 1]
             linked = node != hub
-            # A link needs no meeting, so it travels under an entry of its own.
-            links = np.unique(np.stack([node[linked], hub[linked]], 1), axis=0)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([entry[first], mix(links[:, 0] ^ mix(links[:, 1]))]).view(np.int64)),
-                    pa.array(np.concatenate([node[first], links[:, 0]]).view(np.int64)),
-                    pa.array(np.concatenate([hub[first], links[:, 1]]).view(np.int64), mask=np.repeat([True, False], [first.sum(), len(links)])),
+                    pa.array(np.append(entry[first], entry[linked]).view(np.int64)),
+                    pa.array(np.append(node[first], node[linked]).view(np.int64)),
+                    pa.array(np.append(hub[first], hub[linked]).view(np.int64), mask=np.repeat([True, False], [first.sum(), linked.sum()])),
                 ],
                 ["entry", "node", "hub"],
             )
 
     entries = docs.select("text").mapInArrow(index, "entry long, node long, hub long")
-    hub = F.coalesce("hub", F.expr("min(node) over (partition by entry)"))
-    return entries.select(F.col("node").alias("a"), hub.alias("b"), F.col("hub").isNotNull().alias("nearby")).where("a <> b").distinct()
+    # A nearby link needs no meeting, so it's kept apart from the entry's other sets.
+    hub = F.coalesce("hub", F.expr("min(node) over (partition by entry, hub)"))
+    links = entries.select(F.col("node").alias("a"), hub.alias("b"), F.col("hub").isNotNull().alias("nearby"), "entry").where("a <> b")
+    return links.groupBy("a", "b", "nearby").agg(F.collect_set("entry").alias("entries"))
+
+
+def links_to_hubs(candidates: DataFrame) -> DataFrame:
+    """Pairs of each node with the hubs of its own entries, also of those for which it is linked to a set nearby."""
+    onward = candidates.where("not nearby").select(F.col("a").alias("b"), F.col("b").alias("hub"), F.col("entries").alias("known"))
+    reached = candidates.where("nearby").join(onward, "b").where(F.arrays_overlap("entries", "known")).select("a", "hub")
+    return candidates.select("a", "b").union(reached)
 
 
 def size_spaces(percent: int) -> tuple[Column, Column]:
@@ -198,7 +206,7 @@ def sketched_links(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Ite
 def split_large_groups(docs: DataFrame, nodes: DataFrame, links: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
     """``groups`` with those of more than ``BLOCK_SHINGLES`` elements split, so that similar sets stay together.
 
-    Sets with a common entry are all linked to its hub. So it is enough to compare
+    Sets with a common entry are all linked to its hub by ``links``. So it is enough to compare
     the sets around each hub, and their sketches are short. Where there are more than
     ``SKETCHED_SETS`` around a hub, they stay together.
     """
@@ -209,9 +217,7 @@ def split_large_groups(docs: DataFrame, nodes: DataFrame, links: DataFrame, grou
     band, spaces = size_spaces(percent)
     members = materialise(groups.join(large, "component", "left_semi").join(nodes, "node").select("node", "doc_id", "n_shingles", band.alias("band"), spaces.alias("spaces")), "large-group-sets")
     links = links.join(members.select(F.col("node").alias("a")), "a", "left_semi")
-    onward = links.where("not nearby").select(F.col("a").alias("b"), F.col("b").alias("hub"))
-    around = links.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(links.where("nearby").join(onward, "b").select("a", "hub"))
-    around = around.union(around.select("hub", "hub")).distinct()
+    around = materialise(links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("hub")).distinct(), "links-to-hubs")
     around = around.join(members.select("node", "band", F.explode("spaces").alias("space")), "node")
     counts = around.groupBy("hub", "space").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("band") == F.col("space")).alias("own_band"))
     around = materialise(around.join(counts.where("n > 1 and own_band"), ["hub", "space"]).select("node", "hub", "space", "n"), "sets-around-hubs")
@@ -378,7 +384,7 @@ def similar_documents(docs: DataFrame, k: int = WORDS, percent: int = PERCENT) -
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"))
     candidates = materialise(candidate_links(docs, k, percent), "candidates")
     groups = materialise(connected_components(candidates.select("a", "b")), "groups")
-    groups = materialise(split_large_groups(docs, nodes, candidates, groups, k, percent), "split-groups")
+    groups = materialise(split_large_groups(docs, nodes, links_to_hubs(candidates), groups, k, percent), "split-groups")
     links = materialise(exact_links(docs, nodes, groups, k, percent), "similar")
     linked = connected_components(links.where("b is not null").select("a", "b"))
     counts = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
