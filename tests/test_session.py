@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from skyframe import session
+from skyframe.schema import COMPONENT_COLUMNS
+from skyframe.sources import sky_models
 
 
 def test_few_tasks_read_many_small_files(spark, tmp_path):
@@ -14,3 +16,12 @@ def test_few_tasks_read_many_small_files(spark, tmp_path):
         assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
         assert lines.count() == 400
     assert spark.conf.get(session.OPEN_COST) == before
+
+
+def test_sky_models_do_not_take_a_task_for_every_few_files(spark, tmp_path):
+    for i in range(400):
+        row = ",".join(f"c{i}" if c == "component_id" else "" for c in COMPONENT_COLUMNS)
+        (tmp_path / f"{i}.csv").write_text(f"# ({','.join(COMPONENT_COLUMNS)}) = format\n# NUMBER_OF_COMPONENTS=1\n{row}\n")
+    rows = sky_models.read_sky_models(spark, [str(tmp_path)])
+    assert {r.component_id for r in rows.select("component_id").collect()} == {f"c{i}" for i in range(400)}
+    assert len(rows.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
